@@ -12,7 +12,9 @@ HEADER_MARKER = "COMMUNITY AREA NAME,CENSUS BLOCK,BUILDING TYPE"
 # comma and quote. Possessive quantifiers keep the scan linear in the line length.
 QUOTED_FIELD = r'((?:"[^"]*+"|[^,"]++)*+),'
 
-_EMPTY = F.array().cast("array<string>")
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -39,7 +41,7 @@ def split_every_comma(c: Column | str) -> Column:
     stripped = F.regexp_replace(line, ",+$", "")
     return (
         F.when(line == F.lit(""), F.array(F.lit("")))
-        .when(stripped == F.lit(""), _EMPTY)
+        .when(stripped == F.lit(""), _empty())
         .otherwise(F.split(stripped, ",", -1))
     )
 
@@ -54,6 +56,6 @@ def quoted_field_split(c: Column | str) -> Column:
     stripped = F.regexp_replace(line, ",+$", "")
     return (
         F.when(line == F.lit(""), F.array(F.lit("")))
-        .when(stripped == F.lit(""), _EMPTY)
+        .when(stripped == F.lit(""), _empty())
         .otherwise(F.regexp_extract_all(F.concat(stripped, F.lit(",")), F.lit(QUOTED_FIELD), 1))
     )

@@ -108,12 +108,14 @@ def _scoped(term: Column, result: str) -> Column:
     # A sort term carries its direction; rebuild it on a CASE that is null outside
     # the result. Terms are given as (expr, ascending) pairs via sort_term.
     expr, ascending = term
+    expr = F.col(expr) if isinstance(expr, str) else expr
     scoped = F.when(F.col("result") == F.lit(result), expr)
     return scoped.asc_nulls_first() if ascending else scoped.desc_nulls_last()
 
 
-def sort_term(expr: Column | str, ascending: bool = True):
-    return (F.col(expr) if isinstance(expr, str) else expr, ascending)
+def sort_term(column: str, ascending: bool = True) -> tuple[str, bool]:
+    """A sort term by column name, resolved when the order is built."""
+    return (column, ascending)
 
 
 def positioned_results(long: DataFrame, spec: dict[str, Sequence]) -> DataFrame:

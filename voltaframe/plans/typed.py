@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaframe.functions.formatting import format_magnitude as magnitude_label
+from voltaframe.operators import approx as approx_ops
 from voltaframe.operators import typed as ops
 from voltaframe.operators.grouping import (
     RESULT_AGE_BIN,
@@ -205,3 +206,22 @@ def typed_job_records(spark: SparkSession, data_dir: str, output_dir: str | None
     results = typed_results(_clean(spark, data_dir))
     publish_typed(spark, results, output_dir or new_run_folder(spark, "typed_job_records"))
     return long_output(results)
+
+
+def approx_distinct_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct community names per building type and overall."""
+    return approx_ops.approx_distinct_communities(_clean(spark, data_dir))
+
+
+def approx_median_kwh_by_community(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median kWh per community (rank error well under 1%)."""
+    return approx_ops.approx_median_by(_clean(spark, data_dir), "community_area_name").select(
+        "community_area_name", "rows", "median_kwh"
+    )
+
+
+def approx_kwh_quantiles_by_building_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th kWh percentiles per building type."""
+    return approx_ops.approx_quantiles_by(_clean(spark, data_dir), "building_type").select(
+        "building_type", "p", "rows", "kwh"
+    )

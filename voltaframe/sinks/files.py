@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltaframe.functions.formatting import format_fixed2
-from voltaframe.operators.ordering import with_position
 
 
 def fixed_line(key: str, measures: Sequence[str]):
@@ -124,15 +123,20 @@ def write_report(spark: SparkSession, sections: Sequence[tuple[str, str, DataFra
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the part files of a folder, numbered from 1 across parts in name order.
 
-    Each part file is read whole and split, so numbering inside a file is exact.
+    Each part file is read whole and split, so numbering inside a file is exact;
+    a part's offset is the line count of the parts before it, a window over one
+    row per part file.
     """
     files = spark.read.text(folder, wholetext=True).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("part"),
-        F.col("value"),
+        F.split(F.regexp_replace("value", "\n$", ""), "\n", -1).alias("lines"),
+        (F.col("value") == F.lit("")).alias("empty"),
+    ).withColumn("lines", F.when(F.col("empty"), F.array().cast("array<string>")).otherwise(F.col("lines")))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("part", F.size("lines").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
     )
-    lines = files.filter(F.col("value") != F.lit("")).select(
-        "part",
-        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)).alias("pos", "line"),
+    exploded = files.select("part", F.posexplode("lines").alias("pos", "line"))
+    return exploded.join(F.broadcast(offsets), "part").select(
+        (F.col("offset") + F.col("pos") + F.lit(1)).cast("int").alias("line_no"), "line"
     )
-    numbered = with_position(lines, [F.col("part").asc(), F.col("pos").asc()], name="line_no")
-    return numbered.select("line_no", "line")
