@@ -23,9 +23,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space stripped around numbers: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def trim_whitespace(c: Column | str) -> Column:
     """Strip leading and trailing white space (space, tab, line breaks, form feed)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def parse_number(c: Column | str, allow_nan: bool = True) -> Column:

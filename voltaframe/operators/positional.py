@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from voltaframe.functions.binning import fixed_width_bin, is_finite
 from voltaframe.functions.numbers import parse_number
+from voltaframe.operators.once import with_computed
 from voltaframe.sources.extract_lines import (
     BUILDING_TYPE_FIELD,
     COMMUNITY_FIELD,
     MEASURE_FIELDS,
     MIN_FIELDS,
-    REQUIRED_FIELDS,
     has_balanced_quotes,
     is_header_line,
     quoted_field_split,
@@ -31,19 +31,21 @@ def _field(i: int) -> Column:
     return F.get(F.col("fields"), i)
 
 
-def measures_parse() -> Column:
-    """True when all four measure fields read as numbers."""
-    cond = F.lit(True)
-    for i in MEASURE_FIELDS.values():
-        cond = cond & parse_number(_field(i)).isNotNull()
-    return cond
+def _parsed() -> Column:
+    """Keys as stored and the four measures read as numbers, as one struct."""
+    return F.struct(
+        _field(COMMUNITY_FIELD).alias("community"),
+        _field(BUILDING_TYPE_FIELD).alias("building_type"),
+        *(parse_number(_field(i)).alias(name) for name, i in MEASURE_FIELDS.items()),
+    )
 
 
 def _parse_or_stop() -> Column:
+    """True when every measure parsed; otherwise the query stops naming the field."""
     bad = F.lit(None).cast("string")
-    for name, i in MEASURE_FIELDS.items():
-        bad = F.when(parse_number(_field(i)).isNull(), F.lit(f"{name} field {i}")).otherwise(bad)
-    return F.when(measures_parse(), F.lit(True)).otherwise(
+    for name, i in reversed(list(MEASURE_FIELDS.items())):
+        bad = F.when(F.col(f"p.{name}").isNull(), F.lit(f"{name} field {i}")).otherwise(bad)
+    return F.when(bad.isNull(), F.lit(True)).otherwise(
         F.raise_error(
             F.concat(
                 F.lit("positional profile: "),
@@ -56,15 +58,15 @@ def _parse_or_stop() -> Column:
 
 
 def positional_clean_rows(lines: DataFrame) -> DataFrame:
-    """Lines kept by the positional profile with keys as stored and parsed measures."""
-    kept = split_fields(lines).filter(wide_enough() & required_present()).filter(_parse_or_stop())
-    cols = [
-        F.col("line_id"),
-        _field(COMMUNITY_FIELD).alias("community"),
-        _field(BUILDING_TYPE_FIELD).alias("building_type"),
-    ] + [parse_number(_field(i)).alias(name) for name, i in MEASURE_FIELDS.items()]
+    """Lines kept by the positional profile with keys as stored and parsed measures.
+
+    The parse check is a filter, so it runs even when a later step needs none
+    of the parsed columns (a row count, say).
+    """
+    kept = split_fields(lines).filter(wide_enough() & required_present())
+    parsed = with_computed(kept, "p", _parsed()).filter(_parse_or_stop())
     extra = [c for c in ("source_file", "line_no") if c in lines.columns]
-    return kept.select(*cols, *extra)
+    return parsed.select("line_id", "p.*", *extra)
 
 
 def positional_clean_row_count(lines: DataFrame) -> DataFrame:
@@ -82,24 +84,21 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     reason is null for lines that become positional clean rows. Nothing raises:
     this is the quarantine view of the same rules.
     """
-    fields = quoted_field_split("line")
-    field_count = F.size(fields).cast("int")
-    required = F.lit(True)
-    for i in REQUIRED_FIELDS:
-        required = required & (F.get(fields, i) != F.lit(""))
+    split = with_computed(lines, "fields", quoted_field_split("line"))
+    field_count = F.size("fields").cast("int")
     parses = F.lit(True)
     for i in MEASURE_FIELDS.values():
-        parses = parses & parse_number(F.get(fields, i)).isNotNull()
+        parses = parses & parse_number(_field(i)).isNotNull()
     header = is_header_line()
     balanced = has_balanced_quotes()
     reason = (
         F.when(header, F.lit("header"))
         .when(~balanced, F.lit("unbalanced_quotes"))
         .when(field_count < F.lit(MIN_FIELDS), F.lit("too_few_fields"))
-        .when(~required, F.lit("missing_required"))
+        .when(~required_present(), F.lit("missing_required"))
         .when(~parses, F.lit("not_numeric"))
     )
-    return lines.withColumn("reason", reason).withColumn(
+    return split.withColumn("reason", reason).withColumn(
         "field_count", F.when(~header & balanced, field_count)
     )
 

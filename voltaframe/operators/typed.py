@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from voltaframe.functions.binning import fixed_width_bin, is_finite
 from voltaframe.functions.numbers import parse_number
+from voltaframe.operators.once import with_computed
 
 CLEAN_COLUMNS = [
     "record_id",
@@ -39,9 +40,9 @@ def cast_measures(records: DataFrame) -> DataFrame:
 
 
 def _with_measures(records: DataFrame) -> DataFrame:
-    return records.withColumn("kwh", parse_number("total_kwh")).withColumn(
-        "therms", parse_number("total_therms")
-    )
+    """Records with kwh and therms read once per row (filters test them several times)."""
+    measures = F.struct(parse_number("total_kwh").alias("kwh"), parse_number("total_therms").alias("therms"))
+    return with_computed(records, "__m", measures).select("*", "__m.kwh", "__m.therms").drop("__m")
 
 
 def rejection_reason() -> Column:

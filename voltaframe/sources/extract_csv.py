@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from voltaframe.functions.numbers import parse_number, trim_whitespace
 from voltaframe.functions.text import java_trim
+from voltaframe.operators.once import with_computed
 from voltaframe.sources.extract_lines import (
     BUILDING_AGE_FIELD,
     BUILDING_TYPE_FIELD,
@@ -63,7 +64,7 @@ def is_blank(line: str = "line") -> Column:
 def extract_csv_scan(lines: DataFrame) -> DataFrame:
     """Typed rows of the seven used columns with file and line of origin."""
     body = lines.filter((F.col("line_no") > 1) & ~is_blank())
-    parsed = body.select("source_file", "line_no", F.from_csv("line", FIELDS_SCHEMA).alias("r"))
+    parsed = with_computed(body, "r", F.from_csv(F.col("line"), FIELDS_SCHEMA))
     return parsed.select(
         "source_file",
         "line_no",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltaframe.functions.text import HEADER_MARKER, count_char, quoted_field_split
+from voltaframe.operators.once import with_computed
 
 # Zero-based field indexes of the extract layout.
 COMMUNITY_FIELD = 0
@@ -64,12 +65,13 @@ def has_balanced_quotes(line: str = "line"):
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
-    """Data lines with balanced quotes, with their fields and field count."""
-    return (
-        subtract_header_lines(lines)
-        .filter(has_balanced_quotes())
-        .withColumn("fields", quoted_field_split("line"))
-        .withColumn("field_count", F.size("fields").cast("int"))
+    """Data lines with balanced quotes, with their fields and field count.
+
+    The split runs once per line even though later filters read many fields.
+    """
+    balanced = subtract_header_lines(lines).filter(has_balanced_quotes())
+    return with_computed(balanced, "fields", quoted_field_split("line")).withColumn(
+        "field_count", F.size("fields").cast("int")
     )
 
 
