@@ -96,3 +96,21 @@ def test_repeated_header_lines_are_all_removed_and_repeats_kept(spark):
     lines = edge_lines()[:2] + [edge_lines()[0], edge_lines()[1]]
     clean = positional_clean_rows(lines_frame(spark, lines))
     assert clean.count() == 2
+
+
+def test_file_summary_and_quarantine_on_edge_file(spark):
+    from voltaframe.operators.positional import malformed_line_report
+    from voltaframe.plans.extract import compare_profiles, file_summary
+
+    lines = lines_frame(spark, edge_lines() + [""])
+    summary = file_summary(lines).first()
+    assert (summary["lines"], summary["header_lines"], summary["blank_lines"]) == (15, 2, 1)
+    assert (summary["typed_rows"], summary["positional_rows"]) == (6, 5)
+    reasons = sorted(r["reason"] for r in malformed_line_report(lines).collect())
+    # A missing age is a trailing empty field, so that line has too few fields.
+    assert reasons == ["header"] * 2 + ["missing_required"] * 5 + ["too_few_fields"] * 3
+    gap = {(r["result"], r["group_key"]): r for r in compare_profiles(lines_frame(spark, edge_lines())).collect()}
+    assert gap[("community", "O'Hare")]["positional_rows"] is None
+    assert gap[("community", "O'Hare")]["typed_rows"] == 1
+    assert gap[("building_type", "Commercial")]["typed_kwh"] == 7000.0
+    assert gap[("building_type", "Commercial")]["positional_kwh"] == 4000.0

@@ -9,6 +9,7 @@ from voltaframe.functions.binning import is_finite
 from voltaframe.functions.numbers import parse_number
 from voltaframe.operators import positional as pos_ops
 from voltaframe.operators.grouping import three_results
+from voltaframe.operators.once import with_computed
 from voltaframe.plans.common import key_text
 from voltaframe.plans.positional import positional_results
 from voltaframe.plans.typed import long_output, publish_typed, typed_results
@@ -66,7 +67,11 @@ def typed_job(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def profile_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both profiles on the same extract text, group by group, side by side."""
-    lines = _lines(spark, data_dir)
+    return compare_profiles(_lines(spark, data_dir))
+
+
+def compare_profiles(lines: DataFrame) -> DataFrame:
+    """One row per (result, group_key) of either profile with both sides' rows and values."""
     typed = key_text(
         three_results(typed_extract_rows(lines), "community_area_name", "building_type", "average_building_age")
     ).select(
@@ -101,13 +106,14 @@ def profile_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per extract file: lines, header lines, blank lines, and rows each profile keeps.
+    """Per extract file: lines, header lines, blank lines, and rows each profile keeps."""
+    return file_summary(_lines(spark, data_dir))
 
-    One pass: each line gets its flags, then a single grouped count per file.
-    """
-    lines = _lines(spark, data_dir)
-    classified = pos_ops.classify_lines(lines)
-    typed_ok = typed_line_kept()
+
+def file_summary(lines: DataFrame) -> DataFrame:
+    """Load validation counts per source file in one pass and one grouped count."""
+    classified = with_computed(pos_ops.classify_lines(lines), "csv", F.from_csv(F.col("line"), extract_csv.FIELDS_SCHEMA))
+    typed_ok = typed_line_kept(F.col("csv"))
     flags = classified.select(
         "source_file",
         is_header_line().alias("is_header"),
@@ -128,9 +134,8 @@ def extract_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def typed_line_kept() -> F.Column:
-    """Whether the typed profile keeps a line, as a column over usage_lines rows."""
-    r = F.from_csv(F.col("line"), extract_csv.FIELDS_SCHEMA)
+def typed_line_kept(r: F.Column) -> F.Column:
+    """Whether the typed profile keeps a line, given the line parsed as CSV fields."""
 
     def f(i: int) -> F.Column:
         return r.getField(f"f{i}")
