@@ -51,14 +51,25 @@ def read_landed(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def land_pending_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> int:
-    """Land every file of ``lines`` not landed yet as one batch; returns the files landed."""
+    """Land every file of ``lines`` not landed yet as one batch; returns the files landed.
+
+    The first run lands everything without joining the text to the file list;
+    later runs keep only the lines of pending files (a semi-join that adaptive
+    execution broadcasts while the file list is small).
+    """
     files = lines.select("source_file").distinct()
-    pending = files.join(landed_files(spark, table_dir), "source_file", "left_anti").checkpoint(eager=True)
+    first_run = not _committed_batches(spark, table_dir)
+    if first_run:
+        pending = files.checkpoint(eager=True)
+        todo = lines
+    else:
+        pending = files.join(landed_files(spark, table_dir), "source_file", "left_anti").checkpoint(eager=True)
+        todo = lines.join(pending, "source_file", "left_semi")
     count = pending.count()
     if count == 0:
         return 0
     batch = f"batch={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-    rows = extract_csv_scan(lines.join(pending, "source_file", "left_semi"))
+    rows = extract_csv_scan(todo)
     rows.write.mode("errorifexists").parquet(f"{table_dir}/data/{batch}")
     pending.write.mode("errorifexists").parquet(f"{table_dir}/ledger/{batch}")
     return count
