@@ -27,6 +27,9 @@ from voltaframe.sources.extract_lines import (
     THERMS_FIELD,
 )
 
+# Columns of an extract file.
+EXTRACT_WIDTH = 73
+
 # Fields 0..66 as strings; the parser ignores any further fields.
 FIELDS_SCHEMA = ", ".join(f"f{i} string" for i in range(MIN_FIELDS))
 
@@ -76,3 +79,33 @@ def extract_csv_scan(lines: DataFrame) -> DataFrame:
         parse_number(_f(POPULATION_FIELD)).alias("total_population"),
         parse_number(_f(BUILDING_AGE_FIELD)).alias("average_building_age"),
     )
+
+
+def read_extract_csv_files(spark, path: str) -> DataFrame:
+    """Read extract CSV files (a file, folder or glob) with their headers into the
+    seven typed columns, the same reading as :func:`extract_csv_scan`.
+
+    Spark's CSV reader takes each file's first line as its header; every field is
+    read as text (no schema inference pass) and numbers go through the number
+    grammar. ``source_file`` is the file's path; ``line_no`` is not known for files
+    split across tasks and is null.
+    """
+    schema = ", ".join(f"f{i} string" for i in range(EXTRACT_WIDTH))
+    raw = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+        .select("*", F.col("_metadata.file_path").alias("source_file"))
+    )
+    return raw.select(
+        "source_file",
+        F.lit(None).cast("int").alias("line_no"),
+        F.col(f"f{COMMUNITY_FIELD}").alias("community_area_name"),
+        parse_integer(F.col(f"f{CENSUS_BLOCK_FIELD}")).alias("census_block"),
+        F.col(f"f{BUILDING_TYPE_FIELD}").alias("building_type"),
+        parse_number(F.col(f"f{KWH_FIELD}")).alias("total_kwh"),
+        parse_number(F.col(f"f{THERMS_FIELD}")).alias("total_therms"),
+        parse_number(F.col(f"f{POPULATION_FIELD}")).alias("total_population"),
+        parse_number(F.col(f"f{BUILDING_AGE_FIELD}")).alias("average_building_age"),
+    )

@@ -60,6 +60,30 @@ def subtract_header_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(~is_header_line())
 
 
+def read_extract_text_files(spark, path: str) -> DataFrame:
+    """Extract text files (a file, folder or glob) as a table of lines.
+
+    ``line_id`` is unique but not consecutive and ``line_no`` is null: the
+    positional profile needs neither, only the text of every line.
+    """
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
+def subtract_lines(lines: DataFrame, removed: DataFrame) -> DataFrame:
+    """Lines whose text equals no line of ``removed``; duplicates among the rest stay.
+
+    A left anti join on the text, for arbitrary removal sets. For header lines
+    :func:`subtract_header_lines` gives the same rows without a shuffle.
+    """
+    texts = removed.select(F.col("line").alias("__removed")).distinct()
+    return lines.join(texts, lines["line"] == texts["__removed"], "left_anti")
+
+
 def has_balanced_quotes(line: str = "line"):
     return count_char(F.col(line), '"') % 2 == 0
 
