@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,16 @@ log = logging.getLogger("voltaframe")
 PREVIEW_ROWS = 5
 
 
+def run_concurrently(actions: Sequence[Callable[[], object]], max_workers: int = 8) -> list[object]:
+    """Submit independent Spark actions (such as writes of separate outputs) from
+    several threads so their small jobs share the cluster instead of queueing."""
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
+
+
 def result_lines(results: DataFrame, with_population: bool) -> DataFrame:
     """Two-decimal text lines of long-form results: (result, position, line)."""
     measures = ["kwh", "therms"]

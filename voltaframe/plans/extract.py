@@ -23,12 +23,12 @@ from voltaframe.sources.extract_lines import (
     THERMS_FIELD,
     is_header_line,
 )
-from voltaframe.sources.tables import load_table
+from voltaframe.sources.tables import load_table, spread
 from voltaframe.storage import new_run_folder
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "usage_lines")
+    return spread(load_table(spark, data_dir, "usage_lines"))
 
 
 def extract_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from voltaframe.operators.grouping import (
     totals_by,
 )
 from voltaframe.operators.ordering import with_position
-from voltaframe.plans.common import cleaned_row_count, log, log_previews, result_lines
+from voltaframe.plans.common import cleaned_row_count, log, log_previews, result_lines, run_concurrently
 from voltaframe.plans.profiles import (
     POSITIONAL_HEADERS,
     POSITIONAL_NAMES,
@@ -33,12 +33,12 @@ from voltaframe.plans.profiles import (
 )
 from voltaframe.sinks.files import read_text_lines, write_formatted_csv, write_report, write_text_parts
 from voltaframe.sources import extract_lines as lines_src
-from voltaframe.sources.tables import load_table
+from voltaframe.sources.tables import load_table, spread
 from voltaframe.storage import new_run_folder
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "usage_lines")
+    return spread(load_table(spark, data_dir, "usage_lines"))
 
 
 def header_line_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,24 +125,33 @@ def publish_positional(spark: SparkSession, results: DataFrame, output_dir: str,
     """Write part folders, CSV files and the report; returns the outputs written.
 
     Part folders refuse to overwrite. Names listed in ``skip`` (outputs a
-    previous run completed) are left alone.
+    previous run completed) are left alone. The independent writes run as
+    concurrent Spark jobs.
     """
-    written = []
     lines = result_lines(results, with_population=True)
+    writes: list[tuple[str, object]] = []
     for r in RESULTS:
         name = POSITIONAL_NAMES[r]
         mine = lines.filter(F.col("result") == r)
-        if name not in skip:
-            write_text_parts(mine, f"{output_dir}/{name}")
-            written.append(name)
-        if f"{name}.csv" not in skip:
-            write_formatted_csv(mine, f"{output_dir}/{name}.csv", POSITIONAL_HEADERS[r])
-            written.append(f"{name}.csv")
-    if POSITIONAL_REPORT not in skip:
-        write_report(spark, positional_sections(lines), f"{output_dir}/{POSITIONAL_REPORT}")
-        written.append(POSITIONAL_REPORT)
-    log_previews(lines, "positional")
-    return written
+        writes.append((name, lambda mine=mine, name=name: write_text_parts(mine, f"{output_dir}/{name}")))
+        writes.append(
+            (
+                f"{name}.csv",
+                lambda mine=mine, name=name, r=r: write_formatted_csv(
+                    mine, f"{output_dir}/{name}.csv", POSITIONAL_HEADERS[r]
+                ),
+            )
+        )
+    writes.append(
+        (POSITIONAL_REPORT, lambda: write_report(spark, positional_sections(lines), f"{output_dir}/{POSITIONAL_REPORT}"))
+    )
+    todo = [(name, action) for name, action in writes if name not in skip]
+    reports = [
+        lambda: log.info("positional profile: %d cleaned rows", cleaned_row_count(results)),
+        lambda: log_previews(lines, "positional"),
+    ]
+    run_concurrently([action for _, action in todo] + reports)
+    return [name for name, _ in todo]
 
 
 def run_positional_job(
@@ -153,13 +162,18 @@ def run_positional_job(
 ) -> tuple[DataFrame, str]:
     """The positional job: clean, aggregate, write every output; returns (results, folder).
 
-    ``input_path`` defaults to the usage_lines table of ``data_dir`` and
-    ``output_dir`` to a fresh folder under the shared checkpoint root.
+    ``input_path`` defaults to the usage_lines table of ``data_dir``; a path
+    ending in .parquet is read as a line table, anything else as extract text
+    files. ``output_dir`` defaults to a fresh folder under the shared root.
     """
-    lines = spark.read.parquet(input_path) if input_path else _lines(spark, data_dir)
+    if input_path is None:
+        lines = _lines(spark, data_dir)
+    elif input_path.rstrip("/").endswith(".parquet"):
+        lines = spark.read.parquet(input_path)
+    else:
+        lines = lines_src.read_extract_text_files(spark, input_path)
     folder = output_dir or new_run_folder(spark, "positional_job")
     results = positional_results(ops.positional_clean_rows(lines))
-    log.info("positional profile: %d cleaned rows", cleaned_row_count(results))
     publish_positional(spark, results, folder)
     return results, folder
 

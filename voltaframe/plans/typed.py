@@ -26,7 +26,7 @@ from voltaframe.operators.grouping import (
 )
 from voltaframe.operators.ordering import with_position
 from voltaframe.operators.versions import latest_versions
-from voltaframe.plans.common import cleaned_row_count, log, log_previews, result_lines
+from voltaframe.plans.common import cleaned_row_count, log, log_previews, result_lines, run_concurrently
 from voltaframe.plans.profiles import TYPED_FOLDERS, TYPED_HEADERS, TYPED_ORDER, TYPED_REPORT, TYPED_TITLES
 from voltaframe.sinks.files import write_report, write_single_csv
 from voltaframe.sources.tables import load_table
@@ -175,18 +175,22 @@ def typed_results(clean: DataFrame) -> DataFrame:
 
 def publish_typed(spark: SparkSession, results: DataFrame, output_dir: str) -> None:
     """Write the typed CSVs and report, and log the cleaned count and previews."""
-    log.info("typed profile: %d cleaned rows", cleaned_row_count(results))
-    for result in RESULTS:
+    lines = result_lines(results, with_population=False)
+
+    def csv_writer(result: str):
         key = "age_bin" if result == RESULT_AGE_BIN else "group_key"
-        write_single_csv(
+        return lambda: write_single_csv(
             results.filter(F.col("result") == result),
             f"{output_dir}/{TYPED_FOLDERS[result]}",
             TYPED_HEADERS[result],
             [key, "kwh", "therms"],
         )
-    lines = result_lines(results, with_population=False)
-    write_report(spark, typed_sections(lines), f"{output_dir}/{TYPED_REPORT}")
-    log_previews(lines, "typed")
+
+    actions = [csv_writer(r) for r in RESULTS]
+    actions.append(lambda: write_report(spark, typed_sections(lines), f"{output_dir}/{TYPED_REPORT}"))
+    actions.append(lambda: log.info("typed profile: %d cleaned rows", cleaned_row_count(results)))
+    actions.append(lambda: log_previews(lines, "typed"))
+    run_concurrently(actions)
 
 
 def typed_sections(lines: DataFrame) -> Sequence[tuple[str, str, DataFrame]]:
