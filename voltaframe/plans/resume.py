@@ -3,7 +3,8 @@
 The resumable run writes each output inside a fresh attempt folder and moves
 it to its final name only once Spark has committed it, so a final name always
 holds a complete output. A rerun keeps the finished outputs, writes the
-missing ones, and leaves any attempt folder of a stopped run untouched.
+missing ones, and leaves any attempt folder of a stopped run untouched; its
+own attempt folder, empty once every output has moved, is removed.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from voltaframe.operators.positional import positional_clean_rows
 from voltaframe.plans.positional import positional_results, publish_positional
 from voltaframe.plans.profiles import POSITIONAL_NAMES, POSITIONAL_REPORT, RESULTS
 from voltaframe.sources.tables import load_table
-from voltaframe.storage import is_complete_output, list_children, path_exists, rename
+from voltaframe.storage import is_complete_output, list_children, path_exists, remove_own_empty_folder, rename
 
 STATUS_SCHEMA = "output string, status string"
 
@@ -50,6 +51,7 @@ def resume_positional_job(spark: SparkSession, lines: DataFrame, output_dir: str
             if not rename(spark, f"{attempt}/{name}", f"{output_dir}/{name}"):
                 raise RuntimeError(f"could not move {attempt}/{name} into place")
             status.append((name, "written"))
+        remove_own_empty_folder(spark, attempt)
     return spark.createDataFrame(status, STATUS_SCHEMA)
 
 

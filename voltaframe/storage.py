@@ -56,6 +56,14 @@ def list_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def remove_own_empty_folder(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder this run created once it is empty (never anything else)."""
+    fs, hpath = _fs_path(spark, folder)
+    if fs.exists(hpath) and len(fs.listStatus(hpath)) == 0:
+        return bool(fs.delete(hpath, False))
+    return False
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomically move a folder this run wrote to its final name."""
     fs, s = _fs_path(spark, src)
