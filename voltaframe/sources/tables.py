@@ -19,9 +19,12 @@ def spread(df: DataFrame) -> DataFrame:
 
     Text parsing is CPU-bound; a table stored as one or two large files would
     otherwise be parsed by one or two tasks. Inputs that already have enough
-    splits (any large table) are returned unchanged, without a shuffle.
+    splits (any large table) are returned unchanged, without a shuffle; a small
+    one grows at most eightfold, so a tiny table never fans out over a whole
+    cluster.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    parts = df.rdd.getNumPartitions()
+    if parts >= slots:
         return df
-    return df.repartition(slots)
+    return df.repartition(min(slots, 8 * parts))
