@@ -229,3 +229,37 @@ def approx_kwh_quantiles_by_building_type(spark: SparkSession, data_dir: str) ->
     return approx_ops.approx_quantiles_by(_clean(spark, data_dir), "building_type").select(
         "building_type", "p", "rows", "kwh"
     )
+
+
+def use_per_capita(clean: DataFrame) -> DataFrame:
+    """Per community: kWh and therms per resident over clean rows with a known population.
+
+    Population is summed per row, as in the building-type totals. Communities
+    whose known population sums to zero get null ratios.
+    """
+    known = clean.filter(F.col("total_population").isNotNull())
+    grouped = known.groupBy("community_area_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("total_population").alias("population"),
+        F.sum("kwh").alias("kwh"),
+        F.sum("therms").alias("therms"),
+    )
+    positive = F.col("population") > 0
+    return grouped.select(
+        "community_area_name",
+        "rows",
+        "population",
+        F.when(positive, F.col("kwh") / F.col("population")).alias("kwh_per_capita"),
+        F.when(positive, F.col("therms") / F.col("population")).alias("therms_per_capita"),
+    )
+
+
+def community_use_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kWh and therms per resident per community, highest kWh per resident first."""
+    out = with_position(
+        use_per_capita(_clean(spark, data_dir)),
+        [F.col("kwh_per_capita").desc_nulls_last(), F.col("community_area_name").asc()],
+    )
+    return out.select(
+        "community_area_name", "rows", "population", "kwh_per_capita", "therms_per_capita", "position"
+    )
