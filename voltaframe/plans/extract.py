@@ -11,7 +11,6 @@ from voltaframe.operators import positional as pos_ops
 from voltaframe.operators.grouping import three_results
 from voltaframe.operators.once import with_computed
 from voltaframe.plans.common import key_text
-from voltaframe.plans.positional import positional_results
 from voltaframe.plans.typed import long_output, publish_typed, typed_results
 from voltaframe.sources import extract_csv
 from voltaframe.sources.extract_csv import is_blank
