@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaframe.functions.binning import is_finite
@@ -35,7 +35,7 @@ def extract_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_csv.extract_csv_scan(_lines(spark, data_dir))
 
 
-def typed_keep() -> F.Column:
+def typed_keep() -> Column:
     return (
         F.col("community_area_name").isNotNull()
         & F.col("building_type").isNotNull()
@@ -121,7 +121,7 @@ def file_summary(lines: DataFrame) -> DataFrame:
         F.col("reason").isNull().alias("positional_kept"),
     )
 
-    def n(c: str) -> F.Column:
+    def n(c: str) -> Column:
         return F.count_if(F.col(c)).cast("bigint")
 
     return flags.groupBy("source_file").agg(
@@ -133,10 +133,10 @@ def file_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_line_kept(r: F.Column) -> F.Column:
+def typed_line_kept(r: Column) -> Column:
     """Whether the typed profile keeps a line, given the line parsed as CSV fields."""
 
-    def f(i: int) -> F.Column:
+    def f(i: int) -> Column:
         return r.getField(f"f{i}")
 
     keep = (
