@@ -56,3 +56,17 @@ def test_positional_stream_stops_on_unparsable_measure(spark, workdir):
     bad.write.parquet(f"{workdir}/bad/a")
     with pytest.raises(Exception):
         run_type_totals(spark, f"{workdir}/bad/*", f"{workdir}/state", f"{workdir}/out")
+
+
+def test_registered_streams_equal_batch_results(spark, small_dir):
+    from voltaframe.plans import positional, typed
+    from voltaframe.streaming.positional_totals import streaming_positional_totals
+    from voltaframe.streaming.typed_means import streaming_typed_avg_by_community
+
+    stream = as_dict(streaming_typed_avg_by_community(spark, small_dir), "community_area_name", ["avg_kwh", "avg_therms"])
+    batch = as_dict(typed.typed_avg_by_community(spark, small_dir), "community_area_name", ["avg_kwh", "avg_therms"])
+    assert stream == batch
+    cols = ["total_population", "total_kwh", "total_therms"]
+    stream_totals = as_dict(streaming_positional_totals(spark, small_dir), "building_type", cols)
+    batch_totals = as_dict(positional.positional_totals_with_population(spark, small_dir), "building_type", cols)
+    assert stream_totals == batch_totals
