@@ -42,7 +42,7 @@ def test_formatted_csv_has_header_then_lines(spark, lines, workdir):
 
 
 def test_single_csv_round_trips_doubles_and_quotes(spark, workdir):
-    rows = [('He said "hi", twice', 0.1 + 0.2, 6636967741.0, 1), ("Plain", 1e-7, 2.5, 2)]
+    rows = [('He said "hi", twice', 0.1 + 0.2, 6636967741.0, 1), (" Padded ", 1e-7, 2.5, 2)]
     df = spark.createDataFrame(rows, "k string, a double, b double, position int")
     header = ["COMMUNITY AREA NAME", "avg_kwh", "avg_therms"]
     write_single_csv(df, f"{workdir}/one", header, ["k", "a", "b"])
@@ -54,7 +54,7 @@ def test_single_csv_round_trips_doubles_and_quotes(spark, workdir):
     back = read_single_csv(spark, f"{workdir}/one", header).orderBy("row_no").collect()
     assert [(r["row_no"], r["COMMUNITY AREA NAME"], float(r["avg_kwh"]), float(r["avg_therms"])) for r in back] == [
         (1, 'He said "hi", twice', 0.1 + 0.2, 6636967741.0),
-        (2, "Plain", 1e-7, 2.5),
+        (2, " Padded ", 1e-7, 2.5),
     ]
 
 

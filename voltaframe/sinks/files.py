@@ -25,7 +25,8 @@ def write_single_csv(result: DataFrame, folder: str, header: Sequence[str], colu
     """One UTF-8 CSV part file with a header, rows in position order, replacing the folder.
 
     Doubles are written in Java's shortest round-trip form, so they read back as
-    the same double; keys with commas or quotes are quoted with doubled quotes.
+    the same double; keys with commas or quotes are quoted with doubled quotes,
+    and white space around keys is kept.
     """
     renamed = [F.col(c).alias(h) for c, h in zip(columns, header)]
     (
@@ -36,6 +37,8 @@ def write_single_csv(result: DataFrame, folder: str, header: Sequence[str], colu
         .option("header", True)
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(folder)
     )
 
@@ -47,7 +50,9 @@ def read_single_csv(spark: SparkSession, folder: str, header: Sequence[str]) ->
     data = lines.filter(F.col("line_no") > 1)
     parsed = data.select(
         F.col("line_no"),
-        F.from_csv("line", schema, {"escape": '"'}).alias("r"),
+        F.from_csv(
+            "line", schema, {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+        ).alias("r"),
     )
     return parsed.select(
         (F.col("line_no") - 1).cast("int").alias("row_no"),
