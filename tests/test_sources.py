@@ -46,3 +46,14 @@ def test_subtract_lines_matches_header_filter_and_keeps_duplicates(spark):
     text = lines_frame(spark, edge_lines() + edge_lines()[1:3])
     by_join = subtract_lines(text, text.join(header_line_filter(text), ["line_id", "source_file", "line_no"]))
     assert sorted(r["line_id"] for r in by_join.collect()) == sorted(r["line_id"] for r in subtract_header_lines(text).collect())
+
+
+def test_typed_job_reads_csv_files(spark, workdir):
+    from voltaframe.plans.extract import typed_job, typed_extract_rows
+    from voltaframe.plans.typed import long_output, typed_results
+
+    pattern = write_files(workdir)
+    from_files = typed_job(spark, workdir, output_dir=f"{workdir}/out", input_path=pattern).collect()
+    table = lines_frame(spark, edge_lines(), "a.csv").unionByName(lines_frame(spark, edge_lines()[:5], "b.csv"))
+    expected = long_output(typed_results(typed_extract_rows(table))).collect()
+    assert sorted(map(tuple, from_files)) == sorted(map(tuple, expected))

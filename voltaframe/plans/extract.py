@@ -47,19 +47,29 @@ def typed_keep() -> Column:
 
 def typed_extract_rows(lines: DataFrame) -> DataFrame:
     """Rows of the extract kept by the typed profile, measures named kwh and therms."""
-    scanned = extract_csv.extract_csv_scan(lines).withColumnRenamed("total_kwh", "kwh").withColumnRenamed(
-        "total_therms", "therms"
-    )
-    return scanned.filter(typed_keep())
+    return typed_scanned_rows(extract_csv.extract_csv_scan(lines))
+
+
+def typed_scanned_rows(scanned: DataFrame) -> DataFrame:
+    """Typed cleaning of scanned extract rows (from the line table or from CSV files)."""
+    renamed = scanned.withColumnRenamed("total_kwh", "kwh").withColumnRenamed("total_therms", "therms")
+    return renamed.filter(typed_keep())
 
 
-def typed_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def typed_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, input_path: str | None = None
+) -> DataFrame:
     """The typed job over the extract text: CSV with headers, clean, three results.
 
     Also writes the three single CSVs and the typed report, and logs the
-    cleaned count and the previews.
+    cleaned count and the previews. ``input_path`` (CSV files, a folder or a
+    glob) replaces the usage_lines table of ``data_dir`` as the input.
     """
-    results = typed_results(typed_extract_rows(_lines(spark, data_dir)))
+    if input_path:
+        clean = typed_scanned_rows(extract_csv.read_extract_csv_files(spark, input_path))
+    else:
+        clean = typed_extract_rows(_lines(spark, data_dir))
+    results = typed_results(clean)
     publish_typed(spark, results, output_dir or new_run_folder(spark, "typed_job"))
     return long_output(results)
 
