@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.edge_data import edge_lines, lines_frame
 from voltaframe.operators.positional import positional_clean_rows
-from voltaframe.plans.common import result_lines
+from voltaframe.plans.common import two_decimal_lines
 from voltaframe.plans.positional import positional_results, positional_sections
 from voltaframe.sinks.files import (
     read_single_csv,
@@ -22,7 +22,7 @@ from voltaframe.sinks.files import (
 @pytest.fixture()
 def lines(spark):
     results = positional_results(positional_clean_rows(lines_frame(spark, edge_lines())))
-    return result_lines(results, with_population=True)
+    return two_decimal_lines(results, with_population=True)
 
 
 def test_text_parts_hold_lines_in_order_and_refuse_overwrite(spark, lines, workdir):

@@ -27,7 +27,7 @@ def run_concurrently(actions: Sequence[Callable[[], object]], max_workers: int =
         return [f.result() for f in futures]
 
 
-def result_lines(results: DataFrame, with_population: bool) -> DataFrame:
+def two_decimal_lines(results: DataFrame, with_population: bool) -> DataFrame:
     """Two-decimal text lines of long-form results: (result, position, line)."""
     measures = ["kwh", "therms"]
     key = F.coalesce(F.col("age_bin").cast("string"), F.col("group_key"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from voltaframe.operators import positional as pos_ops
 from voltaframe.operators import typed as typed_ops
 from voltaframe.operators.grouping import RESULT_AGE_BIN, RESULTS, three_results
-from voltaframe.plans.common import PREVIEW_ROWS, result_lines
+from voltaframe.plans.common import PREVIEW_ROWS, two_decimal_lines
 from voltaframe.plans.positional import positional_results, positional_sections
 from voltaframe.plans.profiles import TYPED_FOLDERS, TYPED_HEADERS
 from voltaframe.plans.typed import typed_results, typed_sections
@@ -88,8 +88,8 @@ def write_single_csv_query(spark: SparkSession, data_dir: str, output_dir: str |
 def write_report_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the typed and positional reports and read them back line by line."""
     folder = output_dir or new_run_folder(spark, "write_report")
-    typed = result_lines(typed_results(_typed_clean(spark, data_dir)), with_population=False)
-    positional = result_lines(positional_results(_positional_clean(spark, data_dir)), with_population=True)
+    typed = two_decimal_lines(typed_results(_typed_clean(spark, data_dir)), with_population=False)
+    positional = two_decimal_lines(positional_results(_positional_clean(spark, data_dir)), with_population=True)
     out = []
     for profile, sections in (("typed", typed_sections(typed)), ("positional", positional_sections(positional))):
         target = f"{folder}/{profile}_report.txt"

@@ -23,7 +23,7 @@ from voltaframe.operators.grouping import (
     totals_by,
 )
 from voltaframe.operators.ordering import with_position
-from voltaframe.plans.common import cleaned_row_count, log, log_previews, result_lines, run_concurrently
+from voltaframe.plans.common import cleaned_row_count, log, log_previews, run_concurrently, two_decimal_lines
 from voltaframe.plans.profiles import (
     POSITIONAL_HEADERS,
     POSITIONAL_NAMES,
@@ -128,7 +128,7 @@ def publish_positional(spark: SparkSession, results: DataFrame, output_dir: str,
     previous run completed) are left alone. The independent writes run as
     concurrent Spark jobs.
     """
-    lines = result_lines(results, with_population=True)
+    lines = two_decimal_lines(results, with_population=True)
     writes: list[tuple[str, object]] = []
     for r in RESULTS:
         name = POSITIONAL_NAMES[r]
@@ -187,7 +187,7 @@ def positional_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positional result rows rendered as the two-decimal lines of the result files."""
     results = positional_results(_clean(spark, data_dir))
-    return result_lines(results, with_population=True)
+    return two_decimal_lines(results, with_population=True)
 
 
 def write_text_parts_query(spark: SparkSession, data_dir: str) -> DataFrame:

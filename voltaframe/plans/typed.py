@@ -26,7 +26,7 @@ from voltaframe.operators.grouping import (
 )
 from voltaframe.operators.ordering import with_position
 from voltaframe.operators.versions import latest_versions
-from voltaframe.plans.common import cleaned_row_count, log, log_previews, result_lines, run_concurrently
+from voltaframe.plans.common import cleaned_row_count, log, log_previews, run_concurrently, two_decimal_lines
 from voltaframe.plans.profiles import TYPED_FOLDERS, TYPED_HEADERS, TYPED_ORDER, TYPED_REPORT, TYPED_TITLES
 from voltaframe.sinks.files import write_report, write_single_csv
 from voltaframe.sources.tables import load_table
@@ -175,7 +175,7 @@ def typed_results(clean: DataFrame) -> DataFrame:
 
 def publish_typed(spark: SparkSession, results: DataFrame, output_dir: str) -> None:
     """Write the typed CSVs and report, and log the cleaned count and previews."""
-    lines = result_lines(results, with_population=False)
+    lines = two_decimal_lines(results, with_population=False)
 
     def csv_writer(result: str):
         key = "age_bin" if result == RESULT_AGE_BIN else "group_key"
