@@ -59,3 +59,20 @@ def test_resume_completes_only_missing_outputs(spark, data_dir, workdir):
     for name in positional_outputs():
         assert read_lines(spark, f"{workdir}/resumed/{name}") == expected[name]
     assert stale_attempts(spark, f"{workdir}/resumed") == []
+
+
+def test_positional_queries_stop_on_a_bad_measure(spark, workdir):
+    from tests.edge_data import extract_line
+    from voltaframe.plans import overview
+
+    # A made-up kept line whose kWh field is not a number.
+    lines = edge_lines() + [extract_line("Alpha", "Residential", "n/a", "1", "1", "1")]
+    lines_frame(spark, lines).write.parquet(f"{workdir}/usage_lines.parquet")
+    records_frame(spark, EDGE_ROWS).write.parquet(f"{workdir}/usage_records.parquet")
+    for query in (positional.positional_clean_row_count, positional.positional_avg_by_age_bin, overview.group_count):
+        with pytest.raises(Exception, match="does not parse"):
+            query(spark, workdir).collect()
+    with pytest.raises(Exception, match="does not parse"):
+        positional.run_positional_job(spark, workdir, output_dir=f"{workdir}/out")
+    summary = extract.extract_file_summary(spark, workdir).first()
+    assert summary["positional_rows"] == 5
