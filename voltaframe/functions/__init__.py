@@ -4,7 +4,6 @@ from voltaframe.functions.binning import fixed_width_bin, is_finite
 from voltaframe.functions.formatting import format_fixed2, format_magnitude
 from voltaframe.functions.numbers import (
     parse_number,
-    parse_number_or_fail,
     scrub_digits,
     scrubbed_number,
     trim_whitespace,
@@ -26,7 +25,6 @@ __all__ = [
     "is_finite",
     "java_trim",
     "parse_number",
-    "parse_number_or_fail",
     "quoted_field_split",
     "scrub_digits",
     "scrubbed_number",

@@ -47,16 +47,6 @@ def parse_number(c: Column | str, allow_nan: bool = True) -> Column:
     return F.when(valid, text.try_cast("double"))
 
 
-def parse_number_or_fail(c: Column | str, what: str) -> Column:
-    """Like :func:`parse_number`, but a value that does not parse stops the query."""
-    parsed = parse_number(c)
-    return F.when(parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(
-            F.concat(F.lit(f"{what} does not parse as a number: '"), F.coalesce(_col(c), F.lit("NULL")), F.lit("'"))
-        )
-    )
-
-
 def scrub_digits(c: Column | str) -> Column:
     """Keep only the characters 0-9 and '.', in order ('-5' -> '5', '1.5E9' -> '1.59')."""
     return F.regexp_replace(_col(c), r"[^0-9.]", "")
