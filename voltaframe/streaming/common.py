@@ -2,14 +2,17 @@
 
 Each micro-batch writes the whole current result (complete output mode) into
 a new folder named by its batch id and marks it finished; readers take the
-newest finished batch. Replaying a batch after a restart rewrites the same
-folder with the same content, so the output is exactly-once. Progress and
-aggregation state live in the query's checkpoint location, which must sit on
-storage shared by the cluster.
+newest finished batch. A batch replayed after a restart is skipped when a
+finished folder for it exists, and otherwise written to a fresh folder beside
+any unfinished one, so nothing is overwritten or deleted and the output is
+exactly-once. Progress and aggregation state live in the query's checkpoint
+location, which must sit on storage shared by the cluster.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voltaframe.storage import is_complete_output, list_children
@@ -18,10 +21,14 @@ BATCH_PREFIX = "batch="
 
 
 def publish_batches(result: DataFrame, output_dir: str, checkpoint_dir: str, name: str):
-    """Start the streaming query; every batch overwrites its own batch folder."""
+    """Start the streaming query; each batch writes its result to a new folder."""
+    spark = result.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/{BATCH_PREFIX}{batch_id:012d}")
+        folder = f"{BATCH_PREFIX}{batch_id:012d}"
+        if any(_batch_id(b) == folder for b in finished_batches(spark, output_dir)):
+            return
+        batch.write.mode("errorifexists").parquet(f"{output_dir}/{folder}-{uuid.uuid4().hex[:8]}")
 
     return (
         result.writeStream.outputMode("complete")
@@ -41,15 +48,24 @@ def run_to_end(result: DataFrame, output_dir: str, checkpoint_dir: str, name: st
         raise query.exception()
 
 
-def latest_result(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
-    """The newest finished batch; an empty result when no batch has finished."""
-    done = [
+def _batch_id(folder: str) -> str:
+    return folder.split("-")[0]
+
+
+def finished_batches(spark: SparkSession, output_dir: str) -> list[str]:
+    return [
         b for b in list_children(spark, output_dir)
         if b.startswith(BATCH_PREFIX) and is_complete_output(spark, f"{output_dir}/{b}")
     ]
+
+
+def latest_result(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
+    """The newest finished batch; an empty result when no batch has finished."""
+    done = finished_batches(spark, output_dir)
     if not done:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{output_dir}/{max(done)}")
+    newest = max(done, key=_batch_id)
+    return spark.read.parquet(f"{output_dir}/{newest}")
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
