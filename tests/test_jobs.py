@@ -30,8 +30,10 @@ def test_positional_job_writes_every_output(spark, data_dir, workdir):
     assert read_lines(spark, f"{folder}/avg_usage_by_community_rdd.csv")[0] == "COMMUNITY AREA NAME,avg_kwh,avg_therms"
     report = read_lines(spark, f"{folder}/analysis_results_rdd.txt")
     assert report[0] == "Average Energy Usage by Community Area (RDD):" and report.count("") == 2
-    with pytest.raises(Exception):
+    csv_before = os.path.getmtime(f"{folder}/avg_usage_by_community_rdd.csv")
+    with pytest.raises(FileExistsError):
         positional.run_positional_job(spark, data_dir, output_dir=f"{workdir}/out")
+    assert os.path.getmtime(f"{folder}/avg_usage_by_community_rdd.csv") == csv_before
 
 
 def test_typed_jobs_write_csvs_and_report(spark, data_dir, workdir):

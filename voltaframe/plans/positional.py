@@ -34,7 +34,7 @@ from voltaframe.plans.profiles import (
 from voltaframe.sinks.files import read_text_lines, write_formatted_csv, write_report, write_text_parts
 from voltaframe.sources import extract_lines as lines_src
 from voltaframe.sources.tables import load_table, spread
-from voltaframe.storage import new_run_folder
+from voltaframe.storage import new_run_folder, path_exists
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,10 +124,17 @@ def positional_sections(lines: DataFrame) -> Sequence[tuple[str, str, DataFrame]
 def publish_positional(spark: SparkSession, results: DataFrame, output_dir: str, skip: Sequence[str] = ()) -> list[str]:
     """Write part folders, CSV files and the report; returns the outputs written.
 
-    Part folders refuse to overwrite. Names listed in ``skip`` (outputs a
-    previous run completed) are left alone. The independent writes run as
-    concurrent Spark jobs.
+    Part folders refuse to overwrite: if one exists, nothing is written at all.
+    Names listed in ``skip`` (outputs a previous run completed) are left alone.
+    The independent writes run as concurrent Spark jobs.
     """
+    taken = [
+        POSITIONAL_NAMES[r]
+        for r in RESULTS
+        if POSITIONAL_NAMES[r] not in skip and path_exists(spark, f"{output_dir}/{POSITIONAL_NAMES[r]}")
+    ]
+    if taken:
+        raise FileExistsError(f"output folders already exist under {output_dir}: {', '.join(taken)}")
     lines = two_decimal_lines(results, with_population=True)
     writes: list[tuple[str, object]] = []
     for r in RESULTS:
