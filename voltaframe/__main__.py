@@ -26,6 +26,7 @@ QUERIES = {
     "age_energy_correlation": typed.age_energy_correlation,
     "format_magnitude": typed.format_magnitude,
     "community_use_per_capita": typed.community_use_per_capita,
+    "monthly_use_profile": typed.monthly_use_profile,
     "approx_distinct_communities": typed.approx_distinct_communities,
     "approx_median_kwh_by_community": typed.approx_median_kwh_by_community,
     "approx_kwh_quantiles_by_building_type": typed.approx_kwh_quantiles_by_building_type,

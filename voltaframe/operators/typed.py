@@ -75,6 +75,11 @@ def typed_clean_rows(records: DataFrame) -> DataFrame:
     return _with_measures(records).filter(keep_condition()).select(*CLEAN_COLUMNS)
 
 
+def typed_clean_rows_with(records: DataFrame, extra: list[str]) -> DataFrame:
+    """Typed clean rows carrying further source columns (monthly readings, say)."""
+    return _with_measures(records).filter(keep_condition()).select(*CLEAN_COLUMNS, *extra)
+
+
 def typed_clean_row_count(records: DataFrame) -> DataFrame:
     return typed_clean_rows(records).agg(F.count(F.lit(1)).alias("rows"))
 

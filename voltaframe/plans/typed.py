@@ -263,3 +263,46 @@ def community_use_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(
         "community_area_name", "rows", "population", "kwh_per_capita", "therms_per_capita", "position"
     )
+
+
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
+
+def monthly_profile(clean: DataFrame, key: str = "building_type") -> DataFrame:
+    """Mean monthly kWh and therms per key and month (1-12) over clean rows.
+
+    Each row is expanded into its twelve months before a map-side combined
+    aggregation; a missing monthly reading leaves that month's mean alone.
+    """
+    months = F.array(
+        *(
+            F.struct(
+                F.lit(i + 1).alias("month"),
+                F.col(f"kwh_{m}").alias("month_kwh"),
+                F.col(f"therm_{m}").alias("month_therms"),
+            )
+            for i, m in enumerate(MONTHS)
+        )
+    )
+    expanded = clean.select(key, F.inline(months))
+    return expanded.groupBy(key, "month").agg(
+        F.count("month_kwh").alias("kwh_readings"),
+        F.avg("month_kwh").alias("avg_kwh"),
+        F.count("month_therms").alias("therms_readings"),
+        F.avg("month_therms").alias("avg_therms"),
+    )
+
+
+def monthly_use_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal load: mean monthly kWh and therms per building type over typed clean records."""
+    records = _records(spark, data_dir)
+    monthly = [f"kwh_{m}" for m in MONTHS] + [f"therm_{m}" for m in MONTHS]
+    clean = ops.typed_clean_rows_with(records, monthly)
+    return monthly_profile(clean).select(
+        "building_type",
+        F.col("month").cast("int").alias("month"),
+        "kwh_readings",
+        "avg_kwh",
+        "therms_readings",
+        "avg_therms",
+    )
