@@ -54,6 +54,7 @@ def three_results(
     the age result.
     """
     age_bin = F.when(is_finite(age), fixed_width_bin(age))
+
     def key(result: str, group_key: Column, bin_: Column) -> Column:
         return F.struct(
             F.lit(result).alias("result"),
@@ -78,24 +79,22 @@ def three_results(
         F.sum("population").alias("population_sum"),
     )
     is_mean = F.col("result").isin(*MEAN_RESULTS)
+    if population:
+        pop_out = F.when(F.col("result") == F.lit(RESULT_BUILDING_TYPE), F.col("population_sum"))
+    else:
+        pop_out = F.lit(None)
     return grouped.select(
         "result",
         "group_key",
         "age_bin",
         "rows",
-        F.when(F.col("result") == F.lit(RESULT_BUILDING_TYPE), F.col("population_sum"))
-        .cast("double")
-        .alias("population")
-        if population
-        else F.lit(None).cast("double").alias("population"),
+        pop_out.cast("double").alias("population"),
         F.when(is_mean, F.col("kwh_sum") / F.col("rows")).otherwise(F.col("kwh_sum")).alias("kwh"),
-        F.when(is_mean, F.col("therms_sum") / F.col("rows"))
-        .otherwise(F.col("therms_sum"))
-        .alias("therms"),
+        F.when(is_mean, F.col("therms_sum") / F.col("rows")).otherwise(F.col("therms_sum")).alias("therms"),
     )
 
 
-def result_order(spec: dict[str, Sequence[Column]]) -> list[Column]:
+def result_order(spec: dict[str, Sequence[tuple[str, bool]]]) -> list[Column]:
     """Combine per-result sort orders into one: each result's terms are null elsewhere."""
     order: list[Column] = []
     for result, terms in spec.items():
@@ -104,9 +103,8 @@ def result_order(spec: dict[str, Sequence[Column]]) -> list[Column]:
     return order
 
 
-def _scoped(term: Column, result: str) -> Column:
-    # A sort term carries its direction; rebuild it on a CASE that is null outside
-    # the result. Terms are given as (expr, ascending) pairs via sort_term.
+def _scoped(term: tuple[str | Column, bool], result: str) -> Column:
+    """A (column, ascending) term applied only within one result (null elsewhere)."""
     expr, ascending = term
     expr = F.col(expr) if isinstance(expr, str) else expr
     scoped = F.when(F.col("result") == F.lit(result), expr)
@@ -118,6 +116,6 @@ def sort_term(column: str, ascending: bool = True) -> tuple[str, bool]:
     return (column, ascending)
 
 
-def positioned_results(long: DataFrame, spec: dict[str, Sequence]) -> DataFrame:
+def positioned_results(long: DataFrame, spec: dict[str, Sequence[tuple[str, bool]]]) -> DataFrame:
     """Add each result's 1-based position in its own order."""
     return with_position(long, result_order(spec), within=["result"])
