@@ -54,3 +54,37 @@ def test_quantile_ranks_within_one_percent(spark, small_dir):
     for r in out:
         vals = values[r["building_type"]]
         assert within_rank(vals, r["kwh"], math.ceil(r["p"] * len(vals)))
+
+
+def test_sketches_on_built_rows_with_a_hot_key(spark):
+    import random
+
+    from tests.edge_data import records_frame
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(3000):
+        # One community holds a third of the rows; rows repeat; some rows are unusable.
+        community = "Hot" if i % 3 == 0 else f"C{rnd.randint(1, 60)}"
+        kind = rnd.choice(["Residential", "Commercial", "residential"])
+        rows.append((community, kind, str(rnd.randint(-50, 100000)), "10", None, "25"))
+    rows += rows[:200]
+    rows += [(None, "Residential", "5", "5", None, "5"), ("X", "Residential", "NaN", "5", None, "5")]
+    clean = typed_clean_rows(records_frame(spark, rows))
+    kept = [r for r in rows if r[0] is not None and r[2] != "NaN"]
+
+    by_type = defaultdict(set)
+    for c, t, *_ in kept:
+        by_type[t].add(c)
+        by_type[None].add(c)
+    got = {r["building_type"]: r["estimate"] for r in approx_distinct_communities(clean).collect()}
+    for key, names in by_type.items():
+        assert abs(got[key] - len(names)) <= 0.05 * len(names)
+
+    values = defaultdict(list)
+    for c, _, k, *_ in kept:
+        values[c].append(float(k))
+    medians = {r["community_area_name"]: r for r in approx_median_by(clean, "community_area_name").collect()}
+    assert medians["Hot"]["rows"] == len(values["Hot"])
+    for c, vals in values.items():
+        assert within_rank(vals, medians[c]["median_kwh"], math.ceil(len(vals) / 2))
