@@ -114,3 +114,11 @@ def test_file_summary_and_quarantine_on_edge_file(spark):
     assert gap[("community", "O'Hare")]["typed_rows"] == 1
     assert gap[("building_type", "Commercial")]["typed_kwh"] == 7000.0
     assert gap[("building_type", "Commercial")]["positional_kwh"] == 4000.0
+
+
+def test_quoted_number_reads_in_typed_profile_only(spark):
+    lines = [edge_lines()[0], extract_line("Alpha", "Residential", '"12"', "1", "1", "1")]
+    typed = typed_extract_rows(lines_frame(spark, lines)).select("kwh").first()[0]
+    assert typed == 12.0
+    with pytest.raises(Exception, match="does not parse"):
+        positional_clean_rows(lines_frame(spark, lines)).count()
