@@ -1,6 +1,7 @@
 """The small edge extract used by several tests, built in the tests themselves.
 
-Rows follow the 73-field extract layout; only the used fields are filled.
+All names and values are made up for the tests. Rows follow the 73-field
+extract layout; only the used fields are filled.
 """
 
 from __future__ import annotations

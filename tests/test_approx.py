@@ -64,7 +64,7 @@ def test_sketches_on_built_rows_with_a_hot_key(spark):
     rnd = random.Random(11)
     rows = []
     for i in range(3000):
-        # One community holds a third of the rows; rows repeat; some rows are unusable.
+        # Made-up rows: one community holds a third of them; rows repeat; some are unusable.
         community = "Hot" if i % 3 == 0 else f"C{rnd.randint(1, 60)}"
         kind = rnd.choice(["Residential", "Commercial", "residential"])
         rows.append((community, kind, str(rnd.randint(-50, 100000)), "10", None, "25"))
