@@ -47,3 +47,16 @@ def test_scan_skips_first_line_and_blank_lines(spark):
     rows = extract_csv_scan(lines).collect()
     assert [r["line_no"] for r in rows] == [2, 3]
     assert rows[0]["census_block"] == 990310000000001
+
+
+def test_census_block_reads_integers_and_integral_numbers(spark):
+    from tests.edge_data import HEADER
+
+    def line(block):
+        fields = [""] * 73
+        fields[0], fields[1], fields[2] = "A", block, "Residential"
+        return ",".join(fields)
+
+    lines = lines_frame(spark, [HEADER, line("990310000000001"), line(" 9.9031E14 "), line("12.5"), line("x")], "a.csv")
+    got = [r["census_block"] for r in extract_csv_scan(lines).orderBy("line_no").collect()]
+    assert got == [990310000000001, 990310000000000, None, None]

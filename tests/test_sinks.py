@@ -79,3 +79,23 @@ def test_report_sections(spark, lines, workdir):
         "Industrial,0.00,500.00,10.00",
         "Residential,110.00,1900.00,230.00",
     ]
+
+
+def test_many_part_files_read_back_in_order(spark, workdir):
+    import os
+
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        lines = spark.range(500).select(
+            (F.col("id") + 1).cast("int").alias("position"), F.format_string("line %03d", F.col("id")).alias("line")
+        ).repartition(7)
+        write_text_parts(lines, f"{workdir}/many")
+        parts = [p for p in os.listdir(f"{workdir}/many") if p.startswith("part-")]
+        assert len(parts) > 1
+        back = read_text_lines(spark, f"{workdir}/many").orderBy("line_no").collect()
+        assert [r["line_no"] for r in back] == list(range(1, 501))
+        assert [r["line"] for r in back] == [f"line {i:03d}" for i in range(500)]
+    finally:
+        spark.conf.set(key, before)
