@@ -43,6 +43,7 @@ QUERIES = {
     "top_n_previews": overview.top_n_previews,
     "chart_tables_job": charts.chart_tables_job,
     "positional_to_charts": charts.positional_to_charts,
+    "chart_tables_from_folder": charts.chart_tables_from_folder,
     "streaming_typed_avg_by_community": typed_means.streaming_typed_avg_by_community,
     "streaming_positional_totals": positional_totals.streaming_positional_totals,
 }
