@@ -10,7 +10,7 @@ and left null when unreadable. No row is dropped here for bad values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaframe.functions.numbers import parse_number, trim_whitespace
@@ -81,7 +81,7 @@ def extract_csv_scan(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_extract_csv_files(spark, path: str) -> DataFrame:
+def read_extract_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Read extract CSV files (a file, folder or glob) with their headers into the
     seven typed columns, the same reading as :func:`extract_csv_scan`.
 

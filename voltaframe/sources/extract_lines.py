@@ -8,7 +8,7 @@ requires the fields it uses to exist and be non-empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaframe.functions.text import HEADER_MARKER, count_char, quoted_field_split
@@ -40,7 +40,7 @@ MEASURE_FIELDS = {
 MIN_FIELDS = max(REQUIRED_FIELDS) + 1
 
 
-def is_header_line(line: str = "line"):
+def is_header_line(line: str = "line") -> Column:
     """A header line holds the fixed marker anywhere, compared case-sensitively."""
     return F.col(line).contains(HEADER_MARKER)
 
@@ -60,7 +60,7 @@ def subtract_header_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(~is_header_line())
 
 
-def read_extract_text_files(spark, path: str) -> DataFrame:
+def read_extract_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Extract text files (a file, folder or glob) as a table of lines.
 
     ``line_id`` is unique but not consecutive and ``line_no`` is null: the
@@ -84,7 +84,8 @@ def subtract_lines(lines: DataFrame, removed: DataFrame) -> DataFrame:
     return lines.join(texts, lines["line"] == texts["__removed"], "left_anti")
 
 
-def has_balanced_quotes(line: str = "line"):
+def has_balanced_quotes(line: str = "line") -> Column:
+    """True when the line holds an even number of double quotes."""
     return count_char(F.col(line), '"') % 2 == 0
 
 
@@ -100,10 +101,12 @@ def split_fields(lines: DataFrame) -> DataFrame:
 
 
 def quoted_field_split_table(lines: DataFrame) -> DataFrame:
+    """One row per data line with balanced quotes: its fields and their count."""
     return split_fields(lines).select("line_id", "fields", "field_count")
 
 
-def wide_enough(field_count: str = "field_count"):
+def wide_enough(field_count: str = "field_count") -> Column:
+    """True when every used field index exists."""
     return F.col(field_count) >= F.lit(MIN_FIELDS)
 
 
@@ -112,7 +115,8 @@ def min_width_filter(lines: DataFrame) -> DataFrame:
     return split_fields(lines).filter(wide_enough()).select("line_id", "field_count")
 
 
-def required_present(fields: str = "fields"):
+def required_present(fields: str = "fields") -> Column:
+    """True when the six used fields are non-empty strings (white space counts)."""
     cond = F.lit(True)
     for i in REQUIRED_FIELDS:
         cond = cond & (F.get(F.col(fields), i) != F.lit(""))
