@@ -50,6 +50,7 @@ QUERIES = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the query and show its rows."""
     parser = argparse.ArgumentParser(prog="python -m voltaframe", description=__doc__.splitlines()[0])
     parser.add_argument("query", choices=sorted(QUERIES))
     parser.add_argument("data_dir")

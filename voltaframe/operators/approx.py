@@ -26,6 +26,7 @@ def approx_distinct_communities(clean: DataFrame) -> DataFrame:
 
 
 def approx_median_by(clean: DataFrame, key: str, value: str = "kwh") -> DataFrame:
+    """Rows and approximate median of ``value`` per key (rank error at most rows / accuracy)."""
     return clean.groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx(value, 0.5, QUANTILE_ACCURACY).alias(f"median_{value}"),

@@ -70,6 +70,7 @@ def positional_clean_rows(lines: DataFrame) -> DataFrame:
 
 
 def positional_clean_row_count(lines: DataFrame) -> DataFrame:
+    """One row: the number of positional clean rows (stops like the rows do)."""
     return positional_clean_rows(lines).agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -57,6 +57,7 @@ def rejection_reason() -> Column:
 
 
 def keep_condition() -> Column:
+    """True for rows typed cleaning keeps (needs the kwh and therms columns)."""
     return (
         F.col("community_area_name").isNotNull()
         & F.col("building_type").isNotNull()
@@ -81,6 +82,7 @@ def typed_clean_rows_with(records: DataFrame, extra: list[str]) -> DataFrame:
 
 
 def typed_clean_row_count(records: DataFrame) -> DataFrame:
+    """One row: the number of usage records typed cleaning keeps."""
     return typed_clean_rows(records).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -96,6 +98,7 @@ def typed_rejected_rows(records: DataFrame) -> DataFrame:
 
 
 def with_age_bin(clean: DataFrame) -> DataFrame:
+    """Clean rows labelled with the lower edge of their ten-year age bin."""
     return clean.withColumn("age_bin", fixed_width_bin("average_building_age"))
 
 

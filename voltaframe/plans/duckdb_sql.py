@@ -12,4 +12,5 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def load_duckdb_sql() -> dict[str, str]:
+    """Query name -> SQL text, for every file in ``sql/``."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

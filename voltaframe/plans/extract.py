@@ -36,6 +36,7 @@ def extract_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_keep() -> Column:
+    """True for scanned extract rows the typed profile keeps."""
     return (
         F.col("community_area_name").isNotNull()
         & F.col("building_type").isNotNull()

@@ -110,11 +110,13 @@ def positional_results(clean: DataFrame) -> DataFrame:
 
 
 def long_output(results: DataFrame) -> DataFrame:
+    """The positional results as (result, group_key, position, population, kwh, therms)."""
     key = F.when(F.col("result") == RESULT_AGE_BIN, F.col("age_bin").cast("string")).otherwise(F.col("group_key"))
     return results.select("result", key.alias("group_key"), "position", "population", "kwh", "therms")
 
 
 def positional_sections(lines: DataFrame) -> Sequence[tuple[str, str, DataFrame]]:
+    """Title, header and lines of the three positional report sections."""
     return [
         (POSITIONAL_TITLES[r], ",".join(POSITIONAL_HEADERS[r]), lines.filter(F.col("result") == r))
         for r in (RESULT_COMMUNITY, RESULT_AGE_BIN, RESULT_BUILDING_TYPE)

@@ -23,6 +23,7 @@ STATUS_SCHEMA = "output string, status string"
 
 
 def positional_outputs() -> list[str]:
+    """Names of everything the positional job writes under its output folder."""
     names = []
     for r in RESULTS:
         names += [POSITIONAL_NAMES[r], f"{POSITIONAL_NAMES[r]}.csv"]

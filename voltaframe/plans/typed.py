@@ -62,6 +62,7 @@ def fixed_width_bin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_by_community(clean: DataFrame, key: str = "community_area_name") -> DataFrame:
+    """Community means with positions, highest mean kWh first."""
     means = means_by(clean, key)
     return with_position(means, [F.col("avg_kwh").desc(), F.col(key).asc()])
 
@@ -80,6 +81,7 @@ def typed_avg_by_age_bin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def totals_by_type(clean: DataFrame) -> DataFrame:
+    """Building-type totals with positions, largest kWh total first."""
     totals = totals_by(clean, "building_type")
     return with_position(totals, [F.col("total_kwh").desc(), F.col("building_type").asc()])
 
@@ -194,6 +196,7 @@ def publish_typed(spark: SparkSession, results: DataFrame, output_dir: str) -> N
 
 
 def typed_sections(lines: DataFrame) -> Sequence[tuple[str, str, DataFrame]]:
+    """Title, header and lines of the three typed report sections."""
     return [
         (TYPED_TITLES[r], ",".join(TYPED_HEADERS[r]), lines.filter(F.col("result") == r))
         for r in (RESULT_COMMUNITY, RESULT_AGE_BIN, RESULT_BUILDING_TYPE)
@@ -201,6 +204,7 @@ def typed_sections(lines: DataFrame) -> Sequence[tuple[str, str, DataFrame]]:
 
 
 def long_output(results: DataFrame) -> DataFrame:
+    """The typed results as (result, group_key, position, kwh, therms)."""
     key = F.when(F.col("result") == RESULT_AGE_BIN, F.col("age_bin").cast("string")).otherwise(F.col("group_key"))
     return results.select("result", key.alias("group_key"), "position", "kwh", "therms")
 

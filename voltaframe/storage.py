@@ -39,6 +39,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists at the path."""
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
 

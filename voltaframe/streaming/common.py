@@ -53,6 +53,7 @@ def _batch_id(folder: str) -> str:
 
 
 def finished_batches(spark: SparkSession, output_dir: str) -> list[str]:
+    """Batch folders whose write finished (they hold Spark's completion marker)."""
     return [
         b for b in list_children(spark, output_dir)
         if b.startswith(BATCH_PREFIX) and is_complete_output(spark, f"{output_dir}/{b}")

@@ -21,6 +21,7 @@ RESULT_SCHEMA = "building_type string, total_population double, total_kwh double
 
 
 def type_totals(lines: DataFrame) -> DataFrame:
+    """Population, kWh and therms totals per type over positional clean lines."""
     return totals_by(positional_clean_rows(lines), "building_type", population="population")
 
 

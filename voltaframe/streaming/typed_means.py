@@ -18,6 +18,7 @@ RESULT_SCHEMA = "community_area_name string, rows bigint, avg_kwh double, avg_th
 
 
 def community_means(records: DataFrame) -> DataFrame:
+    """Rows and mean kWh and therms per community over typed clean records."""
     clean = typed_clean_rows(records)
     return clean.groupBy("community_area_name").agg(
         F.count(F.lit(1)).alias("rows"),

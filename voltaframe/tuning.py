@@ -30,6 +30,7 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 
 def shuffle_partitions_for(total_bytes: int, target: int = TARGET_PARTITION_BYTES) -> int:
+    """Initial shuffle partitions for a stored input size (never below the minimum)."""
     return max(MIN_SHUFFLE_PARTITIONS, -(-total_bytes // target))
 
 
