@@ -120,3 +120,18 @@ def test_format_magnitude(spark, value, label):
 @pytest.mark.parametrize("age, edge", [(9.99, 0), (10.0, 10), (-0.5, -10), (150.2, 150), (0.0, 0)])
 def test_fixed_width_bin(spark, age, edge):
     assert one(spark, fixed_width_bin(F.col("v")), age, "v double") == edge
+
+
+def test_two_decimals_round_half_up_on_the_shortest_decimal(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rnd = random.Random(9)
+    values = []
+    for _ in range(1000):
+        # Made-up values: thousandths (many exact ties), eighths and arbitrary doubles.
+        values += [rnd.randint(-10**9, 10**9) / 1000.0, rnd.randint(-10**6, 10**6) / 8.0, rnd.uniform(-1e7, 1e7)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    got = {r["i"]: r["s"] for r in df.select("i", format_fixed2(F.col("v")).alias("s")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == str(Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)), v
