@@ -135,3 +135,25 @@ def test_two_decimals_round_half_up_on_the_shortest_decimal(spark):
     got = {r["i"]: r["s"] for r in df.select("i", format_fixed2(F.col("v")).alias("s")).collect()}
     for i, v in enumerate(values):
         assert got[i] == str(Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)), v
+
+
+def test_magnitude_labels_on_many_values(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    def q(x: float, places: str) -> str:
+        return str(Decimal(repr(x)).quantize(Decimal(places), rounding=ROUND_HALF_UP))
+
+    def label(v: float) -> str:
+        if v >= 1_000_000:
+            return q(v / 1_000_000, "0.1") + "M"
+        if v >= 1_000:
+            return q(v / 1_000, "0.1") + "K"
+        return q(v, "1")
+
+    rnd = random.Random(4)
+    values = [rnd.choice([rnd.randint(-5000, 10**10) * 1.0, rnd.randint(0, 20000) / 10.0]) for _ in range(3000)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    got = {r["i"]: r["s"] for r in df.select("i", format_magnitude(F.col("v")).alias("s")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == label(v), v
