@@ -54,3 +54,18 @@ def test_profiles_agree_on_complete_unquoted_input(spark):
     positional = as_map(three_results(positional_clean_rows(text), "community", "building_type", "building_age"))
     records = as_map(typed_three(typed_clean_rows(records_frame(spark, complete))))
     assert typed == positional == records
+
+
+def test_quarantine_and_clean_rows_partition_the_input(spark, small_dir):
+    from voltaframe.operators.positional import classify_lines
+    from voltaframe.operators.typed import typed_rejected_rows
+
+    lines = load_table(spark, small_dir, "usage_lines")
+    classified = classify_lines(lines)
+    unused = {r[0] for r in classified.filter("reason IS NOT NULL").select("line_id").collect()}
+    used = {r[0] for r in positional_clean_rows(lines).select("line_id").collect()}
+    assert not unused & used
+    assert unused | used == {r[0] for r in lines.select("line_id").collect()}
+
+    records = load_table(spark, small_dir, "usage_records")
+    assert typed_clean_rows(records).count() + typed_rejected_rows(records).count() == records.count()
