@@ -78,3 +78,16 @@ def test_positional_queries_stop_on_a_bad_measure(spark, workdir):
         positional.run_positional_job(spark, workdir, output_dir=f"{workdir}/out")
     summary = extract.extract_file_summary(spark, workdir).first()
     assert summary["positional_rows"] == 5
+
+
+def test_positional_job_reads_extract_text_files(spark, data_dir, workdir):
+    with open(f"{workdir}/extract.csv", "w") as fh:
+        fh.write("\n".join(edge_lines()) + "\n")
+    results, folder = positional.run_positional_job(
+        spark, data_dir, output_dir=f"{workdir}/from_text", input_path=f"{workdir}/extract.csv"
+    )
+    from_table, _ = positional.run_positional_job(spark, data_dir, output_dir=f"{workdir}/from_table")
+    assert sorted(map(tuple, positional.long_output(results).collect())) == sorted(
+        map(tuple, positional.long_output(from_table).collect())
+    )
+    assert read_lines(spark, f"{folder}/usage_by_building_type_and_population_rdd")[0] == "Commercial,20.00,4000.00,400.00"
