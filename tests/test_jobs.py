@@ -91,3 +91,13 @@ def test_positional_job_reads_extract_text_files(spark, data_dir, workdir):
         map(tuple, positional.long_output(from_table).collect())
     )
     assert read_lines(spark, f"{folder}/usage_by_building_type_and_population_rdd")[0] == "Commercial,20.00,4000.00,400.00"
+
+
+def test_profile_gap_stops_on_a_bad_positional_measure(spark, workdir):
+    from tests.edge_data import extract_line
+
+    # A made-up kept line whose therms field is not a number.
+    lines = edge_lines() + [extract_line("Alpha", "Residential", "5", "x", "1", "1")]
+    lines_frame(spark, lines).write.parquet(f"{workdir}/usage_lines.parquet")
+    with pytest.raises(Exception, match="does not parse"):
+        extract.profile_gap(spark, workdir).collect()

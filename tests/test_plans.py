@@ -42,3 +42,11 @@ def test_positional_profile_stays_in_the_jvm(spark, small_dir):
     assert "EvalPython" not in text and "partial_avg" in text
     # The header removal is a filter: the only exchange is the aggregation's.
     assert exchanges(text) == 1
+
+
+def test_profile_comparison_reads_the_text_once(spark, small_dir):
+    from voltaframe.plans.extract import compare_profiles
+
+    text = formatted(compare_profiles(load_table(spark, small_dir, "usage_lines")))
+    assert exchanges(text) == 1
+    assert len(re.findall(r"^\(\d+\) Scan", text, flags=re.M)) == 1

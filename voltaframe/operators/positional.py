@@ -31,7 +31,7 @@ def _field(i: int) -> Column:
     return F.get(F.col("fields"), i)
 
 
-def _parsed() -> Column:
+def parsed_fields() -> Column:
     """Keys as stored and the four measures read as numbers, as one struct."""
     return F.struct(
         _field(COMMUNITY_FIELD).alias("community"),
@@ -40,8 +40,9 @@ def _parsed() -> Column:
     )
 
 
-def _parse_or_stop() -> Column:
-    """True when every measure parsed; otherwise the query stops naming the field."""
+def parse_or_stop() -> Column:
+    """True when every measure of struct ``p`` parsed; otherwise the query stops
+    naming the field and the line."""
     bad = F.lit(None).cast("string")
     for name, i in reversed(list(MEASURE_FIELDS.items())):
         bad = F.when(F.col(f"p.{name}").isNull(), F.lit(f"{name} field {i}")).otherwise(bad)
@@ -64,7 +65,7 @@ def positional_clean_rows(lines: DataFrame) -> DataFrame:
     of the parsed columns (a row count, say).
     """
     kept = split_fields(lines).filter(wide_enough() & required_present())
-    parsed = with_computed(kept, "p", _parsed()).filter(_parse_or_stop())
+    parsed = with_computed(kept, "p", parsed_fields()).filter(parse_or_stop())
     extra = [c for c in ("source_file", "line_no") if c in lines.columns]
     return parsed.select("line_id", "p.*", *extra)
 

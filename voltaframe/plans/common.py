@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltaframe.operators.grouping import RESULT_AGE_BIN, RESULTS
+from voltaframe.operators.grouping import RESULTS
 from voltaframe.sinks.files import fixed_line
 
 log = logging.getLogger("voltaframe")
@@ -53,13 +53,3 @@ def cleaned_row_count(results: DataFrame) -> int:
     """Cleaned rows, read off the grouped results (every clean row has a community)."""
     row = results.filter(F.col("result") == F.lit("community")).agg(F.sum("rows")).first()
     return int(row[0] or 0)
-
-
-def key_text(results: DataFrame) -> DataFrame:
-    """Replace group_key of age bins by the bin's decimal text."""
-    return results.withColumn(
-        "group_key",
-        F.when(F.col("result") == F.lit(RESULT_AGE_BIN), F.col("age_bin").cast("string")).otherwise(
-            F.col("group_key")
-        ),
-    )

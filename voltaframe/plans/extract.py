@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from voltaframe.functions.binning import is_finite
 from voltaframe.functions.numbers import parse_number
 from voltaframe.operators import positional as pos_ops
-from voltaframe.operators.grouping import three_results
 from voltaframe.operators.once import with_computed
-from voltaframe.plans.common import key_text
 from voltaframe.plans.typed import long_output, publish_typed, typed_results
 from voltaframe.sources import extract_csv
+from voltaframe.functions.binning import fixed_width_bin
+from voltaframe.functions.text import quoted_field_split
 from voltaframe.sources.extract_csv import is_blank
 from voltaframe.sources.extract_lines import (
     BUILDING_AGE_FIELD,
     BUILDING_TYPE_FIELD,
     COMMUNITY_FIELD,
     KWH_FIELD,
+    MIN_FIELDS,
     THERMS_FIELD,
+    has_balanced_quotes,
     is_header_line,
+    required_present,
 )
 from voltaframe.sources.tables import load_table, spread
 from voltaframe.storage import new_run_folder
@@ -81,37 +84,90 @@ def profile_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_profiles(lines: DataFrame) -> DataFrame:
-    """One row per (result, group_key) of either profile with both sides' rows and values."""
-    typed = key_text(
-        three_results(typed_extract_rows(lines), "community_area_name", "building_type", "average_building_age")
-    ).select(
-        "result",
-        "group_key",
-        F.col("rows").alias("typed_rows"),
-        F.col("kwh").alias("typed_kwh"),
-        F.col("therms").alias("typed_therms"),
+    """One row per (result, group_key) of either profile with both sides' rows and values.
+
+    One scan of the text and one shuffle: every line is read both ways, emits
+    up to three (result, key) entries per profile that keeps it, and a single
+    grouped aggregation puts the two profiles side by side (no join).
+    """
+    csv = with_computed(lines, "csv", F.from_csv(F.col("line"), extract_csv.FIELDS_SCHEMA))
+    split = with_computed(csv, "fields", quoted_field_split("line"))
+    typed_values = F.struct(
+        F.col(f"csv.f{COMMUNITY_FIELD}").alias("community"),
+        F.col(f"csv.f{BUILDING_TYPE_FIELD}").alias("building_type"),
+        parse_number(F.col(f"csv.f{KWH_FIELD}")).alias("kwh"),
+        parse_number(F.col(f"csv.f{THERMS_FIELD}")).alias("therms"),
+        parse_number(F.col(f"csv.f{BUILDING_AGE_FIELD}")).alias("building_age"),
+    )
+    both = with_computed(with_computed(split, "t", typed_values), "p", pos_ops.parsed_fields())
+    typed_kept = (
+        (F.col("line_no") > 1)
+        & ~is_blank()
+        & F.col("t.community").isNotNull()
+        & F.col("t.building_type").isNotNull()
+        & is_finite("t.kwh")
+        & is_finite("t.therms")
+        & is_finite("t.building_age")
+    )
+    positional_kept = (
+        ~is_header_line() & has_balanced_quotes() & (F.size("fields") >= F.lit(MIN_FIELDS)) & required_present()
     )
-    positional = key_text(
-        three_results(
-            pos_ops.positional_clean_rows(lines), "community", "building_type", "building_age", population="population"
+    checked = both.filter(F.when(positional_kept, pos_ops.parse_or_stop()).otherwise(F.lit(True)))
+
+    def entries(profile: str, kept: Column, side: str) -> list[Column]:
+        age = F.col(f"{side}.building_age")
+        age_bin = F.when(is_finite(age), fixed_width_bin(age)).cast("string")
+
+        def entry(result: str, key: Column, keep: Column) -> Column:
+            return F.when(
+                keep,
+                F.struct(
+                    F.lit(profile).alias("profile"),
+                    F.lit(result).alias("result"),
+                    key.alias("group_key"),
+                    F.col(f"{side}.kwh").alias("kwh"),
+                    F.col(f"{side}.therms").alias("therms"),
+                ),
+            )
+
+        return [
+            entry("community", F.col(f"{side}.community"), kept),
+            entry("age_bin", age_bin, kept & age_bin.isNotNull()),
+            entry("building_type", F.col(f"{side}.building_type"), kept),
+        ]
+
+    pairs = F.array(*entries("typed", typed_kept, "t"), *entries("positional", positional_kept, "p"))
+    exploded = checked.select(F.explode(pairs).alias("e")).filter(F.col("e").isNotNull()).select("e.*")
+
+    def side(profile: str, value: Column) -> Column:
+        return F.when(F.col("profile") == F.lit(profile), value)
+
+    grouped = exploded.groupBy("result", "group_key").agg(
+        *(
+            agg
+            for profile in ("typed", "positional")
+            for agg in (
+                F.sum(side(profile, F.lit(1))).cast("bigint").alias(f"{profile}_rows"),
+                F.sum(side(profile, F.col("kwh"))).alias(f"{profile}_kwh_sum"),
+                F.sum(side(profile, F.col("therms"))).alias(f"{profile}_therms_sum"),
+            )
         )
-    ).select(
-        "result",
-        "group_key",
-        F.col("rows").alias("positional_rows"),
-        F.col("kwh").alias("positional_kwh"),
-        F.col("therms").alias("positional_therms"),
     )
-    joined = typed.join(positional, ["result", "group_key"], "full_outer")
-    return joined.select(
+    is_total = F.col("result") == F.lit("building_type")
+
+    def value(profile: str, measure: str) -> Column:
+        total = F.col(f"{profile}_{measure}_sum")
+        return F.when(is_total, total).otherwise(total / F.col(f"{profile}_rows")).alias(f"{profile}_{measure}")
+
+    return grouped.select(
         "result",
         "group_key",
         "typed_rows",
         "positional_rows",
-        "typed_kwh",
-        "positional_kwh",
-        "typed_therms",
-        "positional_therms",
+        value("typed", "kwh"),
+        value("positional", "kwh"),
+        value("typed", "therms"),
+        value("positional", "therms"),
     )
 
 
