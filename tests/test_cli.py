@@ -13,3 +13,9 @@ def test_cli_shows_a_query(spark, small_dir, capsys):
 
 def test_cli_names_only_known_queries():
     assert "typed_avg_by_community" in QUERIES and "positional_job" in QUERIES
+
+
+def test_cli_explains_a_query(spark, small_dir, capsys):
+    main(["typed_avg_by_age_bin", small_dir, "--explain"])
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out

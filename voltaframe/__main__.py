@@ -1,4 +1,4 @@
-"""Command line: ``python -m voltaframe QUERY DATA_DIR [--rows N]``.
+"""Command line: ``python -m voltaframe QUERY DATA_DIR [--rows N] [--explain]``.
 
 Runs one query over the tables in DATA_DIR on the session that
 ``SparkSession.builder`` provides (spark-submit or a local master) and shows
@@ -55,10 +55,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("query", choices=sorted(QUERIES))
     parser.add_argument("data_dir")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(name)s: %(message)s")
     spark = SparkSession.builder.appName(f"voltaframe {args.query}").getOrCreate()
-    QUERIES[args.query](spark, args.data_dir).show(args.rows, truncate=False)
+    result = QUERIES[args.query](spark, args.data_dir)
+    if args.explain:
+        result.explain("formatted")
+    else:
+        result.show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":
