@@ -60,3 +60,12 @@ def test_census_block_reads_integers_and_integral_numbers(spark):
     lines = lines_frame(spark, [HEADER, line("990310000000001"), line(" 9.9031E14 "), line("12.5"), line("x")], "a.csv")
     got = [r["census_block"] for r in extract_csv_scan(lines).orderBy("line_no").collect()]
     assert got == [990310000000001, 990310000000000, None, None]
+
+
+def test_scan_reads_nan_text_as_missing(spark):
+    from tests.edge_data import HEADER, extract_line
+
+    lines = lines_frame(spark, [HEADER, extract_line("A", "Residential", "NaN", " 1.5E3 ", "2", "NaN")], "a.csv")
+    row = extract_csv_scan(lines).first()
+    assert row["total_kwh"] is None and row["average_building_age"] is None
+    assert row["total_therms"] == 1500.0 and row["total_population"] == 2.0

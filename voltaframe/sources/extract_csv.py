@@ -4,8 +4,9 @@ Each file's first line (line number 1) is its header. Every other line that is
 not blank is parsed with Spark's CSV parser: double quotes enclose a field, are
 removed and protect commas; missing trailing fields are null, extra fields are
 ignored, empty fields are null. A later line repeating the header is data.
-Only the seven used columns are kept; numbers are read with the number grammar
-and left null when unreadable. No row is dropped here for bad values.
+Only the seven used columns are kept; numbers must be decimal or scientific
+(the text NaN is not one) and are left null otherwise. No row is dropped here for
+bad values.
 """
 
 from __future__ import annotations
@@ -74,10 +75,10 @@ def extract_csv_scan(lines: DataFrame) -> DataFrame:
         _f(COMMUNITY_FIELD).alias("community_area_name"),
         parse_integer(_f(CENSUS_BLOCK_FIELD)).alias("census_block"),
         _f(BUILDING_TYPE_FIELD).alias("building_type"),
-        parse_number(_f(KWH_FIELD)).alias("total_kwh"),
-        parse_number(_f(THERMS_FIELD)).alias("total_therms"),
-        parse_number(_f(POPULATION_FIELD)).alias("total_population"),
-        parse_number(_f(BUILDING_AGE_FIELD)).alias("average_building_age"),
+        parse_number(_f(KWH_FIELD), allow_nan=False).alias("total_kwh"),
+        parse_number(_f(THERMS_FIELD), allow_nan=False).alias("total_therms"),
+        parse_number(_f(POPULATION_FIELD), allow_nan=False).alias("total_population"),
+        parse_number(_f(BUILDING_AGE_FIELD), allow_nan=False).alias("average_building_age"),
     )
 
 
@@ -104,8 +105,8 @@ def read_extract_csv_files(spark: SparkSession, path: str) -> DataFrame:
         F.col(f"f{COMMUNITY_FIELD}").alias("community_area_name"),
         parse_integer(F.col(f"f{CENSUS_BLOCK_FIELD}")).alias("census_block"),
         F.col(f"f{BUILDING_TYPE_FIELD}").alias("building_type"),
-        parse_number(F.col(f"f{KWH_FIELD}")).alias("total_kwh"),
-        parse_number(F.col(f"f{THERMS_FIELD}")).alias("total_therms"),
-        parse_number(F.col(f"f{POPULATION_FIELD}")).alias("total_population"),
-        parse_number(F.col(f"f{BUILDING_AGE_FIELD}")).alias("average_building_age"),
+        parse_number(F.col(f"f{KWH_FIELD}"), allow_nan=False).alias("total_kwh"),
+        parse_number(F.col(f"f{THERMS_FIELD}"), allow_nan=False).alias("total_therms"),
+        parse_number(F.col(f"f{POPULATION_FIELD}"), allow_nan=False).alias("total_population"),
+        parse_number(F.col(f"f{BUILDING_AGE_FIELD}"), allow_nan=False).alias("average_building_age"),
     )
