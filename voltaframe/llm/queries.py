@@ -11,7 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaframe.llm import bpe, contamination, repeated_windows
+from voltaframe.llm import (
+    bpe,
+    contamination,
+    language_codes,
+    license_scan,
+    quality_ranking,
+    quality_rules,
+    repeated_windows,
+    url_filter,
+)
 from voltaframe.sources.tables import load_table
 
 
@@ -57,3 +66,79 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = repeated_windows.remove_repeated_windows(texts(spark, data_dir))
     words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def _remainder(parts: int):
+    """The remainder that assigns a document to the held-out rows or to the others."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document from a model fitted on labelled rows that are not held out."""
+    docs = texts(spark, data_dir)
+    labels = load_table(spark, data_dir, "labels").filter(_remainder(5) != 0)
+    model = quality_ranking.train(docs, labels)
+    return quality_ranking.score_quality(docs, model).select(
+        "doc_id",
+        (_remainder(5) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= quality_ranking.CUT_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document from a model fitted on rows that are not held out."""
+    docs = load_table(spark, data_dir, "documents")
+    model = language_codes.train(docs.filter(_remainder(3) != 1))
+    return language_codes.identify_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score", "ambiguous"
+    )
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a licence, and which licences its notices cover."""
+    found = license_scan.scan_licenses(texts(spark, data_dir))
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(matches)), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        labels(F.col("phrases.label")).alias("base_labels"),
+        labels(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.coalesce(F.array_max(F.concat("phrases.coverage", "notices.coverage")), F.lit(0.0)).alias("score"),
+        "notices",
+    )
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document, and whether the quality rules keep it."""
+    docs = texts(spark, data_dir)
+    rules = quality_rules.character_rules()
+    verdict = quality_rules.passes(rules, quality_rules.order_rules(docs, rules))
+    measured = quality_rules.text_measures(docs)
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return measured.select(
+        *(c for c in measured.columns if c != "text"),
+        failed.alias("base_failed"),
+        F.when(failed, False).otherwise(verdict).alias("kept"),
+    )
+
+
+URL_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
+# Hosts with one of these words are the blocked examples the URL model learns from.
+UNWANTED_HOST_WORDS = ["ads", "adult", "bets", "casino", "pills", "spam"]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path and verdict of each page's URL, by rule or else by the learned model."""
+    pages = load_table(spark, data_dir, "pages").select("page_id", "url")
+    unwanted = F.col("host").rlike(rf"\b({'|'.join(UNWANTED_HOST_WORDS)})\b")
+    labelled = url_filter.with_parts(pages).select("url", unwanted.alias("blocked"))
+    return url_filter.judge_urls(pages, labelled, URL_RULES).drop("url")
