@@ -16,11 +16,13 @@ from voltaframe.llm import (
     contamination,
     language_codes,
     license_scan,
+    main_text,
     quality_ranking,
     quality_rules,
     repeated_windows,
     url_filter,
 )
+from voltaframe.llm import near_duplicates as duplicates
 from voltaframe.sources.tables import load_table
 
 
@@ -142,3 +144,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     unwanted = F.col("host").rlike(rf"\b({'|'.join(UNWANTED_HOST_WORDS)})\b")
     labelled = url_filter.with_parts(pages).select("url", unwanted.alias("blocked"))
     return url_filter.judge_urls(pages, labelled, URL_RULES).drop("url")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of each document, named by its smallest document id."""
+    return duplicates.near_duplicate_classes(texts(spark, data_dir))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = load_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    found = main_text.extract_main_text(pages)
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
