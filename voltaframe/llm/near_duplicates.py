@@ -16,8 +16,9 @@ are the connected groups of near copies, named by their smallest document id.
 4. The texts of each coarse group are compared exactly, all with all, through postings
    of their shingles, and again only links that join groups are kept.
 
-Groups and bands of more than ``LARGEST`` texts are split by further bands, over and
-over, each text going to every part it shares; similar texts meet in one of the parts.
+Groups and bands of more than ``LARGEST`` texts are split by further bands until they
+fit a task, each text going to one part for every band. Such a group is held together
+by its closest copies, which meet in some part almost surely.
 
 Texts without words are copies of nothing; shorter texts than a shingle are one
 shingle. Rows without an id get no class. Repeated rows of an id share its class.
@@ -41,7 +42,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SAMPLES = 64
 BAND = 4
-LARGEST = 1_000
+LARGEST = 6_000
 COMMON_SHARE = 0.01
 SHARE_ERROR = 0.001
 COMMON_WEIGHT = 0.8
@@ -157,22 +158,25 @@ def _signatures(docs: DataFrame, text: str, weights: Weights) -> DataFrame:
 
 
 def _split_large(rows: DataFrame) -> DataFrame:
-    """Split units of more than ``LARGEST`` rows by the bands after the last one used."""
-    done = None
+    """Split units of more than ``LARGEST`` texts.
+
+    A unit not made by a band yet (``table`` is -1) becomes one part for each band key of
+    its texts. Any other is divided by one more band at a time, so each text goes to as
+    many parts as there are bands, however large its group.
+    """
+    tables, done = SAMPLES // BAND, None
     while True:
-        sizes = rows.groupBy("unit").agg(F.count(F.lit(1)).alias("size"), F.min("last").alias("first"))
-        large = sizes.filter((F.col("size") > LARGEST) & (F.col("first") < SAMPLES // BAND - 1)).select("unit").checkpoint()
+        sizes = rows.groupBy("unit").agg(F.count(F.lit(1)).alias("size"), F.max("used").alias("most"))
+        large = sizes.filter((F.col("size") > LARGEST) & (F.col("most") < tables)).select("unit").checkpoint()
         if large.isEmpty():
             return rows if done is None else done.unionByName(rows)
         small = rows.join(large, "unit", "left_anti")
         done = small if done is None else done.unionByName(small)
-        later = F.filter(F.transform("bands", lambda b, i: F.struct(i.alias("i"), b.alias("b"))), lambda x: x["i"] > F.col("last"))
-        parts = rows.join(large, "unit").withColumn("part", F.explode(later))
-        rows = parts.select(
-            F.xxhash64("unit", "part.i", "part.b").alias("unit"),
-            F.col("part.i").alias("last"),
-            *(c for c in rows.columns if c not in ("unit", "last")),
-        ).checkpoint()
+        parts = F.when(F.col("table") < 0, F.sequence(F.lit(0), F.lit(tables - 1))).otherwise(F.array("table"))
+        split = rows.join(large, "unit").withColumn("table", F.explode(parts))
+        # Steps of 5 visit every band of a table once.
+        band = F.get("bands", (F.col("table") + 5 * F.col("used")) % tables)
+        rows = split.withColumns({"unit": F.xxhash64("unit", "table", band), "used": F.col("used") + 1}).checkpoint()
 
 
 class _Groups:
@@ -236,13 +240,15 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
     copies = signed.filter("id is not null and print is not null").groupBy("print").agg(F.min("id").alias("first"))
     kept = signed.join(copies, "print").filter("id = first").select("id", "marks", "bands").dropDuplicates(["id"])
 
-    banded = kept.select("id", "marks", "bands", F.posexplode("bands").alias("last", "key"))
-    banded = banded.withColumn("unit", F.xxhash64("last", "key")).drop("key")
+    banded = kept.select("id", "marks", "bands", F.posexplode("bands").alias("table", "key"), F.lit(1).alias("used"))
+    banded = banded.withColumn("unit", F.xxhash64("table", "key")).drop("key")
     shared = banded.groupBy("unit").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("unit")
     units = _split_large(banded.join(shared, "unit").checkpoint())
     coarse = connected(units.groupBy("unit").applyInArrow(_alike, "a long, b long"))
 
-    members = coarse.join(kept.drop("marks"), "id").select(F.col("root").alias("unit"), F.lit(-1).alias("last"), "id", "bands")
+    members = coarse.join(kept, "id").select(
+        F.col("root").alias("unit"), F.lit(-1).alias("table"), F.lit(0).alias("used"), "id", "bands"
+    )
     units = _split_large(members.checkpoint()).select("unit", "id")
     sent = docs.sparkSession.sparkContext.broadcast(weights)
     links = texts.join(units, "id").groupBy("unit").applyInArrow(lambda unit: _similar(unit, sent.value), "a long, b long")
