@@ -8,6 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+# Rows computed and returned at a time, so that long texts are not held in many copies.
+ROWS_AT_A_TIME = 1_000
+
 Compute = Callable[[pa.RecordBatch], list[pa.Array]]
 
 
@@ -26,7 +29,9 @@ def add_columns(df: DataFrame, fields: StructType, start: Callable[[], Compute])
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            arrays = [batch.column(batch.schema.get_field_index(c)) for c in kept]
-            yield pa.RecordBatch.from_arrays([*arrays, *compute(batch)], names)
+            for low in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                part = batch.slice(low, ROWS_AT_A_TIME)
+                arrays = [part.column(part.schema.get_field_index(c)) for c in kept]
+                yield pa.RecordBatch.from_arrays([*arrays, *compute(part)], names)
 
     return df.mapInArrow(run, schema)

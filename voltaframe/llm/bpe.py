@@ -29,7 +29,7 @@ from voltaframe.llm.arrow_columns import Compute, add_columns
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SHORT_PIECE = 128
 # Encoded pieces remembered per task; the memory is emptied when full.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 200_000
 NO_MERGE = 1 << 60
 # A pair of token ids is one number: the first id above this many bits of the second.
 PAIR_BITS = 24
