@@ -33,5 +33,8 @@ def add_columns(df: DataFrame, fields: StructType, start: Callable[[], Compute])
                 part = batch.slice(low, ROWS_AT_A_TIME)
                 arrays = [part.column(part.schema.get_field_index(c)) for c in kept]
                 yield pa.RecordBatch.from_arrays([*arrays, *compute(part)], names)
+        # Python workers outlive their tasks; what this one no longer needs goes back.
+        del compute
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)

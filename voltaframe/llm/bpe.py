@@ -60,6 +60,11 @@ class Vocabulary:
         for token, i in self.added.items():
             self.tokens[i] = token.encode()
 
+    def decode(self, packed: bytes | None) -> str:
+        """The text that packed ids stand for."""
+        numbers = memoryview(packed or b"").cast("I")
+        return b"".join(map(self.tokens.__getitem__, numbers)).decode("utf-8", "replace")
+
     def merge_short(self, piece: bytes) -> list[int]:
         """Merge by repeated scans of the contiguous rank array."""
         parts, rank = [self.letters[b] for b in piece], self.ranks.get
@@ -138,8 +143,11 @@ def _encoder(content: str) -> Encoder:
     return Encoder(Vocabulary(content))
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Add the token ids of each text, packed as little-endian unsigned 32-bit integers.
+def encode_texts(
+    docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None
+) -> DataFrame:
+    """Add the token ids of each text, packed as little-endian unsigned 32-bit integers,
+    and, in a column named ``decoded``, the text that these ids decode to.
 
     The tokenizer file (about a megabyte, whatever the corpus) is read once here
     and sent to the tasks.
@@ -152,11 +160,15 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", ids:
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
             column = batch.column(batch.schema.get_field_index(text))
-            return [pa.array((encoder.encode(t.as_py() or "") for t in column), pa.binary())]
+            packed = pa.array((encoder.encode(t.as_py() or "") for t in column), pa.binary())
+            if decoded is None:
+                return [packed]
+            return [packed, pa.array((encoder.vocabulary.decode(x.as_py()) for x in packed), pa.string())]
 
         return compute
 
-    return add_columns(docs, StructType([StructField(ids, BinaryType())]), start)
+    fields = [StructField(ids, BinaryType()), *([StructField(decoded, StringType())] if decoded else [])]
+    return add_columns(docs, StructType(fields), start)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -165,15 +177,11 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, ids: str = "token_ids",
         shared = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def start() -> Compute:
-        tokens = _encoder(shared.value).vocabulary.tokens
-
-        def decode(packed: bytes | None) -> str:
-            numbers = memoryview(packed or b"").cast("I")
-            return b"".join(map(tokens.__getitem__, numbers)).decode("utf-8", "replace")
+        vocabulary = _encoder(shared.value).vocabulary
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
             column = batch.column(batch.schema.get_field_index(ids))
-            return [pa.array((decode(x.as_py()) for x in column), pa.string())]
+            return [pa.array((vocabulary.decode(x.as_py()) for x in column), pa.string())]
 
         return compute
 

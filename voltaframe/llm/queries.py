@@ -38,8 +38,7 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of each document, with digests of its token ids and of the text decoded from them."""
-    encoded = bpe.encode_texts(texts(spark, data_dir), tokenizer_file()).drop("text")
-    return bpe.decode_ids(encoded, tokenizer_file()).select(
+    return bpe.encode_texts(texts(spark, data_dir), tokenizer_file(), decoded="decoded").select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -29,8 +29,8 @@ from voltaframe.llm.word_hashes import SPACE_SEPARATED, covered, text_arrays, wi
 
 WINDOW = 13
 # Text bytes whose windows one unit or one bucket holds in memory at a time.
-UNIT_BYTES = 8 << 20
-BUCKET_BYTES = 16 << 20
+UNIT_BYTES = 4 << 20
+BUCKET_BYTES = 8 << 20
 NO_ID = np.iinfo(np.int64).max
 
 
