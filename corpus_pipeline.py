@@ -57,8 +57,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each text (packed as little-endian unsigned 32-bit integers), their
     number, and whether they decode to the text again."""
-    encoded = bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), tokenizer_file())
-    return bpe.decode_ids(encoded, tokenizer_file()).select(
+    rows = docs.select("doc_id", "lang", "source", "text")
+    return bpe.encode_texts(rows, tokenizer_file(), decoded="decoded").select(
         "doc_id",
         "lang",
         "source",
