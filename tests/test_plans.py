@@ -50,13 +50,3 @@ def test_profile_comparison_reads_the_text_once(spark, small_dir):
     text = formatted(compare_profiles(load_table(spark, small_dir, "usage_lines")))
     assert exchanges(text) == 1
     assert len(re.findall(r"^\(\d+\) Scan", text, flags=re.M)) == 1
-
-
-def test_spread_only_fans_out_inputs_with_few_splits(spark):
-    from voltaframe.sources.tables import spread
-
-    slots = spark.sparkContext.defaultParallelism
-    wide = spark.range(1000).repartition(slots)
-    assert spread(wide) is wide
-    narrow = spark.range(1000).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == min(slots, 8)

@@ -16,7 +16,8 @@ def fixed_width_bin(c: Column | str, width: int = 10) -> Column:
     """Lower edge of the half-open bin [edge, edge + width) holding the value, as bigint.
 
     9.99 -> 0, 10 -> 10, -0.5 -> -10 for width 10. The input is cast to double
-    first so that text or integers never take the integer-division path.
+    first so that text or integers never take the integer-division path, and values
+    beyond the range of bigint give its largest or smallest value.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return (F.floor(c.cast("double") / F.lit(float(width))) * F.lit(width)).cast("bigint")
+    return F.floor(F.floor(c.cast("double") / F.lit(float(width))).cast("double") * F.lit(float(width)))

@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def java_trim(c: Column | str) -> Column:
     """Remove characters up to U+0020 (spaces, tabs, control characters) at both ends."""
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def count_char(c: Column | str, ch: str) -> Column:
@@ -38,7 +38,7 @@ def split_every_comma(c: Column | str) -> Column:
     A blank line gives one empty field and a line of only commas gives none.
     """
     line = _col(c)
-    stripped = F.regexp_replace(line, ",+$", "")
+    stripped = F.rtrim(line, F.lit(","))
     return (
         F.when(line == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), _empty())
@@ -53,7 +53,7 @@ def quoted_field_split(c: Column | str) -> Column:
     comma is outside quotes exactly when an even number of quotes follows it.
     """
     line = _col(c)
-    stripped = F.regexp_replace(line, ",+$", "")
+    stripped = F.rtrim(line, F.lit(","))
     return (
         F.when(line == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), _empty())

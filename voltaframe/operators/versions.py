@@ -11,16 +11,14 @@ from pyspark.sql import functions as F
 def latest_versions(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per record_id: the row with the greatest loaded_at, plus ``versions``.
 
-    Rows equal in (record_id, loaded_at) are copies, so the first aggregation
-    keeps any one of them; the second counts the versions and keeps the latest.
-    Both aggregations combine rows map-side, so a record id re-sent very often
-    never lands in one task whole.
+    Rows equal in (record_id, loaded_at) are copies and count as one version. One
+    aggregation combines rows map-side, so a record id re-sent very often never lands
+    in one task whole.
     """
     keep = [c for c in (columns or records.columns) if c not in ("record_id", "loaded_at")]
-    body = F.struct(*keep)
-    one_per_version = records.groupBy("record_id", "loaded_at").agg(F.first(body).alias("v"))
-    latest = one_per_version.groupBy("record_id").agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.max_by(F.struct(F.col("loaded_at"), F.col("v")), F.col("loaded_at")).alias("l"),
+    latest = records.groupBy("record_id").agg(
+        F.max("loaded_at").alias("loaded_at"),
+        F.size(F.collect_set("loaded_at")).cast("long").alias("versions"),
+        F.max_by(F.struct(*keep), "loaded_at").alias("v"),
     )
-    return latest.select("record_id", "l.loaded_at", "versions", "l.v.*")
+    return latest.select("record_id", "loaded_at", "versions", "v.*")

@@ -25,12 +25,12 @@ from voltaframe.sources.extract_lines import (
     is_header_line,
     required_present,
 )
-from voltaframe.sources.tables import load_table, spread
+from voltaframe.sources.tables import load_table
 from voltaframe.storage import new_run_folder
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load_table(spark, data_dir, "usage_lines"))
+    return load_table(spark, data_dir, "usage_lines")
 
 
 def extract_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def compare_profiles(lines: DataFrame) -> DataFrame:
     up to three (result, key) entries per profile that keeps it, and a single
     grouped aggregation puts the two profiles side by side (no join).
     """
-    csv = with_computed(lines, "csv", F.from_csv(F.col("line"), extract_csv.FIELDS_SCHEMA))
+    csv = with_computed(lines, "csv", extract_csv.parse_fields())
     split = with_computed(csv, "fields", quoted_field_split("line"))
     typed_values = F.struct(
         F.col(f"csv.f{COMMUNITY_FIELD}").alias("community"),
@@ -178,7 +178,7 @@ def extract_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_summary(lines: DataFrame) -> DataFrame:
     """Load validation counts per source file in one pass and one grouped count."""
-    classified = with_computed(pos_ops.classify_lines(lines), "csv", F.from_csv(F.col("line"), extract_csv.FIELDS_SCHEMA))
+    classified = with_computed(pos_ops.classify_lines(lines), "csv", extract_csv.parse_fields())
     typed_ok = typed_line_kept(F.col("csv"))
     flags = classified.select(
         "source_file",

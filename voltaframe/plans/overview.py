@@ -27,7 +27,7 @@ def _positional_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of groups in each of the six results (three per profile)."""
+    """Number of groups in each of the six results (three per profile); 0 where nothing is kept."""
     typed = three_results(_typed_clean(spark, data_dir), "community_area_name", "building_type", "average_building_age")
     positional = three_results(
         _positional_clean(spark, data_dir), "community", "building_type", "building_age", population="population"
@@ -38,7 +38,14 @@ def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for profile, df in (("typed", typed), ("positional", positional))
     ]
-    return counts[0].unionByName(counts[1])
+    pairs = F.array(*(F.struct(F.lit(p).alias("profile"), F.lit(r).alias("result")) for p in ("typed", "positional") for r in RESULTS))
+    found = counts[0].unionByName(counts[1])
+    return (
+        spark.range(1)
+        .select(F.inline(pairs))
+        .join(found, ["profile", "result"], "left")
+        .select("profile", "result", F.coalesce("groups", F.lit(0)).cast("long").alias("groups"))
+    )
 
 
 def top_n_previews(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:

@@ -117,10 +117,12 @@ def format_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_energy_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r between building age and kWh, and age and therms, over clean rows."""
     clean = _clean(spark, data_dir)
+    # F.corr stops on a constant column in ANSI mode; this gives null.
+    r = lambda a, b: F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     stats = clean.agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr("average_building_age", "kwh").alias("r_kwh"),
-        F.corr("average_building_age", "therms").alias("r_therms"),
+        r("average_building_age", "kwh").alias("r_kwh"),
+        r("average_building_age", "therms").alias("r_therms"),
     )
     pairs = F.array(
         F.struct(F.lit("kwh").alias("measure"), F.col("r_kwh").alias("r")),

@@ -134,7 +134,7 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.text(folder, wholetext=True).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("part"),
-        F.split(F.regexp_replace("value", "\n$", ""), "\n", -1).alias("lines"),
+        F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1).alias("lines"),
         (F.col("value") == F.lit("")).alias("empty"),
     ).withColumn("lines", F.when(F.col("empty"), F.array().cast("array<string>")).otherwise(F.col("lines")))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

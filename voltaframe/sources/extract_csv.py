@@ -34,6 +34,9 @@ EXTRACT_WIDTH = 73
 # Fields 0..66 as strings; the parser ignores any further fields.
 FIELDS_SCHEMA = ", ".join(f"f{i} string" for i in range(MIN_FIELDS))
 
+# The first fields of a line that is wider: the parser refuses lines of very many fields.
+FIRST_FIELDS = r'^(?:(?:"[^"]*+"|[^,"]++)*+,){%d}(?:"[^"]*+"|[^,"]++)*+' % (MIN_FIELDS - 1)
+
 SCAN_COLUMNS = [
     "source_file",
     "line_no",
@@ -51,11 +54,17 @@ def _f(i: int) -> Column:
     return F.col(f"r.f{i}")
 
 
+def parse_fields(line: str = "line") -> Column:
+    """The used fields of a CSV line as a struct; whatever follows them is not parsed."""
+    first = F.nullif(F.regexp_extract(line, FIRST_FIELDS, 0), F.lit(""))
+    return F.from_csv(F.coalesce(first, F.col(line)), FIELDS_SCHEMA)
+
+
 def parse_integer(c: Column) -> Column:
     """An integer read from text: digits with an optional sign, or an integral number."""
     text = trim_whitespace(c)
     number = parse_number(c, allow_nan=False)
-    return F.when(text.rlike(r"^[+-]?\d{1,18}$"), text.try_cast("bigint")).otherwise(
+    return F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("bigint")).otherwise(
         F.when(number == F.floor(number), number.try_cast("bigint"))
     )
 
@@ -68,7 +77,7 @@ def is_blank(line: str = "line") -> Column:
 def extract_csv_scan(lines: DataFrame) -> DataFrame:
     """Typed rows of the seven used columns with file and line of origin."""
     body = lines.filter((F.col("line_no") > 1) & ~is_blank())
-    parsed = with_computed(body, "r", F.from_csv(F.col("line"), FIELDS_SCHEMA))
+    parsed = with_computed(body, "r", parse_fields())
     return parsed.select(
         "source_file",
         "line_no",

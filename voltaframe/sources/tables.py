@@ -13,19 +13,3 @@ def table_path(data_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer splits than there are task slots.
-
-    Text parsing is CPU-bound; a table stored as one or two large files would
-    otherwise be parsed by one or two tasks. Inputs that already have enough
-    splits (any large table) are returned unchanged, without a shuffle; a small
-    one grows at most eightfold, so a tiny table never fans out over a whole
-    cluster.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    parts = df.rdd.getNumPartitions()
-    if parts >= slots:
-        return df
-    return df.repartition(min(slots, 8 * parts))

@@ -26,7 +26,7 @@ def publish_batches(result: DataFrame, output_dir: str, checkpoint_dir: str, nam
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         folder = f"{BATCH_PREFIX}{batch_id:012d}"
-        if any(_batch_id(b) == folder for b in finished_batches(spark, output_dir)):
+        if finished_batches(spark, output_dir, folder):
             return
         batch.write.mode("errorifexists").parquet(f"{output_dir}/{folder}-{uuid.uuid4().hex[:8]}")
 
@@ -52,21 +52,21 @@ def _batch_id(folder: str) -> str:
     return folder.split("-")[0]
 
 
-def finished_batches(spark: SparkSession, output_dir: str) -> list[str]:
-    """Batch folders whose write finished (they hold Spark's completion marker)."""
+def finished_batches(spark: SparkSession, output_dir: str, prefix: str = BATCH_PREFIX) -> list[str]:
+    """Batch folders with this prefix whose write finished (they hold Spark's completion marker)."""
     return [
         b for b in list_children(spark, output_dir)
-        if b.startswith(BATCH_PREFIX) and is_complete_output(spark, f"{output_dir}/{b}")
+        if b.startswith(prefix) and is_complete_output(spark, f"{output_dir}/{b}")
     ]
 
 
 def latest_result(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
     """The newest finished batch; an empty result when no batch has finished."""
-    done = finished_batches(spark, output_dir)
-    if not done:
-        return spark.createDataFrame([], schema)
-    newest = max(done, key=_batch_id)
-    return spark.read.parquet(f"{output_dir}/{newest}")
+    batches = [b for b in list_children(spark, output_dir) if b.startswith(BATCH_PREFIX)]
+    for batch in sorted(batches, key=_batch_id, reverse=True):
+        if is_complete_output(spark, f"{output_dir}/{batch}"):
+            return spark.read.parquet(f"{output_dir}/{batch}")
+    return spark.createDataFrame([], schema)
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
