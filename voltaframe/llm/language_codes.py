@@ -89,6 +89,8 @@ class LanguageModel:
 
     def decode(self, counts: np.ndarray) -> tuple[str, float, bool]:
         """The language, its share of the belief, and whether that share is low."""
+        if len(self.languages) == 1:
+            return self.languages[0], 1.0, False
         n = max(counts.sum(), 1)
         evidence = (counts @ self.weights) / n * min(np.sqrt(n), MOST_EVIDENCE)
         losses = np.logaddexp(0, -self.codes * evidence).mean(1)
