@@ -50,3 +50,10 @@ def test_profile_comparison_reads_the_text_once(spark, small_dir):
     text = formatted(compare_profiles(load_table(spark, small_dir, "usage_lines")))
     assert exchanges(text) == 1
     assert len(re.findall(r"^\(\d+\) Scan", text, flags=re.M)) == 1
+
+
+def test_chart_queries_read_the_result_lines_once(spark, small_dir):
+    for query in (charts.combined_energy_by_community, charts.last_row_per_key, charts.age_series):
+        text = formatted(query(spark, small_dir))
+        assert len(re.findall(r"^\(\d+\) Scan", text, flags=re.M)) == 1
+        assert exchanges(text) == 1

@@ -28,8 +28,11 @@ def with_position(
     order: Sequence[Column],
     name: str = "position",
     within: Sequence[str] = (),
+    kind: str = "int",
 ) -> DataFrame:
-    """Add a 1-based int position by ``order``, restarting for each ``within`` group.
+    """Add a 1-based position by ``order``, restarting for each ``within`` group.
+
+    ``kind`` is the position's type; groups of more than 2^31 rows need ``bigint``.
 
     ``order`` must be a total order (break ties with the key) so that positions
     are deterministic. The sorted rows are materialised once through
@@ -64,6 +67,6 @@ def with_position(
         blocks = F.broadcast(blocks)
     numbered = tagged.join(blocks, match)
     pos = F.col(_OFFSET) + (F.col(_ROW) - F.col(_START)) + F.lit(1)
-    return numbered.withColumn(name, pos.cast("int")).drop(
+    return numbered.withColumn(name, pos.cast(kind)).drop(
         _PART, _ROW, _OFFSET, _START, "__vf_block_part", *renamed
     )

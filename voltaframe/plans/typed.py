@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from voltaframe.functions.formatting import format_magnitude as magnitude_label
 from voltaframe.operators import approx as approx_ops
 from voltaframe.operators import typed as ops
+from voltaframe.operators.audits import MONTHS
 from voltaframe.operators.grouping import (
     RESULT_AGE_BIN,
     RESULT_BUILDING_TYPE,
@@ -271,9 +272,6 @@ def community_use_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-
-
 def monthly_profile(clean: DataFrame, key: str = "building_type") -> DataFrame:
     """Mean monthly kWh and therms per key and month (1-12) over clean rows.
 
