@@ -25,7 +25,7 @@ def read_lines(spark, folder):
 
 def test_positional_job_writes_every_output(spark, data_dir, workdir):
     results, folder = positional.run_positional_job(spark, data_dir, output_dir=f"{workdir}/out")
-    assert sorted(os.listdir(folder)) == sorted(positional_outputs())
+    assert sorted(os.listdir(folder)) == sorted([*positional_outputs(), positional.INPUT_RECORD])
     assert read_lines(spark, f"{folder}/avg_usage_by_community_rdd") == ["Oakland,200.00,20.00", "Alpha,2000.00,200.00"]
     assert read_lines(spark, f"{folder}/avg_usage_by_community_rdd.csv")[0] == "COMMUNITY AREA NAME,avg_kwh,avg_therms"
     report = read_lines(spark, f"{folder}/analysis_results_rdd.txt")
@@ -49,20 +49,36 @@ def test_typed_jobs_write_csvs_and_report(spark, data_dir, workdir):
 
 
 def test_resume_completes_only_missing_outputs(spark, data_dir, workdir):
-    from voltaframe.sources.tables import load_table
-
-    lines = load_table(spark, data_dir, "usage_lines")
     _, folder = positional.run_positional_job(spark, data_dir, output_dir=f"{workdir}/full")
     expected = {name: read_lines(spark, f"{folder}/{name}") for name in positional_outputs()}
-    first = {r["output"]: r["status"] for r in resume_positional_job(spark, lines, f"{workdir}/resumed").collect()}
+    first = {r["output"]: r["status"] for r in resume_positional_job(spark, data_dir, f"{workdir}/resumed").collect()}
     assert set(first.values()) == {"written"}
-    again = {r["output"]: r["status"] for r in resume_positional_job(spark, lines, f"{workdir}/resumed").collect()}
+    again = {r["output"]: r["status"] for r in resume_positional_job(spark, data_dir, f"{workdir}/resumed").collect()}
     assert set(again.values()) == {"kept"}
     for name in positional_outputs():
         assert read_lines(spark, f"{workdir}/resumed/{name}") == expected[name]
     assert stale_attempts(spark, f"{workdir}/resumed") == []
 
 
+def test_resume_after_a_stop_and_after_new_input(spark, data_dir, workdir):
+    _, folder = positional.run_positional_job(spark, data_dir, output_dir=f"{workdir}/out")
+    expected = {name: read_lines(spark, f"{folder}/{name}") for name in positional_outputs()}
+    # A stop while this output is written leaves part files without the completion marker.
+    stopped = "avg_usage_by_community_rdd"
+    os.remove(f"{folder}/{stopped}/_SUCCESS")
+    status = dict(map(tuple, resume_positional_job(spark, data_dir, folder).collect()))
+    assert {name for name, s in status.items() if s == "written"} == {stopped}
+    assert len(status) == len(expected) and len(stale_attempts(spark, folder)) == 1
+    assert {name: read_lines(spark, f"{folder}/{name}") for name in expected} == expected
+
+    lines_frame(spark, edge_lines()[:3]).write.mode("append").parquet(f"{data_dir}/usage_lines.parquet")
+    status = dict(map(tuple, resume_positional_job(spark, data_dir, folder).collect()))
+    assert set(status.values()) == {"written"} and len(status) == len(expected)
+    _, fresh = positional.run_positional_job(spark, data_dir, output_dir=f"{workdir}/fresh")
+    for name in expected:
+        assert read_lines(spark, f"{folder}/{name}") == read_lines(spark, f"{fresh}/{name}")
+
+
 def test_positional_queries_stop_on_a_bad_measure(spark, workdir):
     from tests.edge_data import extract_line
     from voltaframe.plans import overview

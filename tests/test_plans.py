@@ -7,6 +7,7 @@ import re
 from voltaframe.operators.grouping import means_by, three_results
 from voltaframe.operators.positional import positional_clean_rows
 from voltaframe.operators.typed import typed_clean_rows
+from voltaframe.plans import charts
 from voltaframe.sources.tables import load_table
 
 

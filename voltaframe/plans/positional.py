@@ -33,8 +33,11 @@ from voltaframe.plans.profiles import (
 )
 from voltaframe.sinks.files import read_text_lines, write_formatted_csv, write_report, write_text_parts
 from voltaframe.sources import extract_lines as lines_src
-from voltaframe.sources.tables import load_table
-from voltaframe.storage import new_run_folder, path_exists
+from voltaframe.sources.tables import load_table, table_path
+from voltaframe.storage import input_state, new_run_folder, path_exists
+
+# Folder beside the outputs that tells what input they come from.
+INPUT_RECORD = "_input"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,11 +126,18 @@ def positional_sections(lines: DataFrame) -> Sequence[tuple[str, str, DataFrame]
     ]
 
 
-def publish_positional(spark: SparkSession, results: DataFrame, output_dir: str, skip: Sequence[str] = ()) -> list[str]:
+def publish_positional(
+    spark: SparkSession,
+    results: DataFrame,
+    output_dir: str,
+    skip: Sequence[str] = (),
+    state: DataFrame | None = None,
+) -> list[str]:
     """Write part folders, CSV files and the report; returns the outputs written.
 
     Part folders refuse to overwrite: if one exists, nothing is written at all.
     Names listed in ``skip`` (outputs a previous run completed) are left alone.
+    ``state`` tells what input the results come from; it is recorded before them.
     The independent writes run as concurrent Spark jobs.
     """
     taken = [
@@ -137,6 +147,8 @@ def publish_positional(spark: SparkSession, results: DataFrame, output_dir: str,
     ]
     if taken:
         raise FileExistsError(f"output folders already exist under {output_dir}: {', '.join(taken)}")
+    if state is not None:
+        state.write.mode("overwrite").parquet(f"{output_dir}/{INPUT_RECORD}")
     lines = two_decimal_lines(results, with_population=True)
     writes: list[tuple[str, object]] = []
     for r in RESULTS:
@@ -163,6 +175,13 @@ def publish_positional(spark: SparkSession, results: DataFrame, output_dir: str,
     return [name for name, _ in todo]
 
 
+def input_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A path ending in .parquet read as a line table, anything else as extract text files."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    return lines_src.read_extract_text_files(spark, path)
+
+
 def run_positional_job(
     spark: SparkSession,
     data_dir: str,
@@ -171,25 +190,21 @@ def run_positional_job(
 ) -> tuple[DataFrame, str]:
     """The positional job: clean, aggregate, write every output; returns (results, folder).
 
-    ``input_path`` defaults to the usage_lines table of ``data_dir``; a path
-    ending in .parquet is read as a line table, anything else as extract text
-    files. ``output_dir`` defaults to a fresh folder under the shared root.
+    ``input_path`` (see :func:`input_lines`) defaults to the usage_lines table of
+    ``data_dir``, ``output_dir`` to a fresh folder under the shared root.
     """
-    if input_path is None:
-        lines = _lines(spark, data_dir)
-    elif input_path.rstrip("/").endswith(".parquet"):
-        lines = spark.read.parquet(input_path)
-    else:
-        lines = lines_src.read_extract_text_files(spark, input_path)
+    path = input_path or table_path(data_dir, "usage_lines")
     folder = output_dir or new_run_folder(spark, "positional_job")
-    results = positional_results(ops.positional_clean_rows(lines))
-    publish_positional(spark, results, folder)
+    results = positional_results(ops.positional_clean_rows(input_lines(spark, path)))
+    publish_positional(spark, results, folder, state=input_state(spark, path))
     return results, folder
 
 
-def positional_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def positional_job(
+    spark: SparkSession, data_dir: str, input_path: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Positional job over the extract text; returns the three results in long form."""
-    results, _ = run_positional_job(spark, data_dir)
+    results, _ = run_positional_job(spark, data_dir, output_dir, input_path)
     return long_output(results)
 
 

@@ -1,10 +1,10 @@
 """Rerunning the positional job after a stop, without redoing finished outputs.
 
-The resumable run writes each output inside a fresh attempt folder and moves
-it to its final name only once Spark has committed it, so a final name always
-holds a complete output. A rerun keeps the finished outputs, writes the
-missing ones, and leaves any attempt folder of a stopped run untouched; its
-own attempt folder, empty once every output has moved, is removed.
+A rerun keeps the outputs that an earlier run finished from the same input and writes
+the others. What a stopped run left half-written, and all outputs of another input, are
+moved aside under a new name, never deleted. New outputs are written inside a fresh
+attempt folder and moved to their final names once Spark has committed them; the attempt
+folder, then empty, is removed.
 """
 
 from __future__ import annotations
@@ -14,13 +14,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from voltaframe.operators.positional import positional_clean_rows
-from voltaframe.plans.positional import positional_results, publish_positional
+from voltaframe.plans.positional import INPUT_RECORD, input_lines, positional_results, publish_positional
 from voltaframe.plans.profiles import POSITIONAL_NAMES, POSITIONAL_REPORT, RESULTS
-from voltaframe.sources.tables import load_table
-from voltaframe.storage import is_complete_output, list_children, path_exists, remove_own_empty_folder, rename
+from voltaframe.sources.tables import table_path
+from voltaframe.storage import input_state, is_complete_output, list_children, path_exists, remove_own_empty_folder, rename
 
 STATUS_SCHEMA = "output string, status string"
 
+# Start of the names of outputs that were moved aside.
+ASIDE = "_aside-"
+
 
 def positional_outputs() -> list[str]:
     """Names of everything the positional job writes under its output folder."""
@@ -30,37 +33,42 @@ def positional_outputs() -> list[str]:
     return names + [POSITIONAL_REPORT]
 
 
-def resume_positional_job(spark: SparkSession, lines: DataFrame, output_dir: str) -> DataFrame:
+def resume_positional_job(
+    spark: SparkSession, data_dir: str, output_dir: str, input_path: str | None = None
+) -> DataFrame:
     """Complete the positional job's outputs under ``output_dir``.
 
-    Returns one row per output: 'kept' when a previous run finished it,
-    'written' when this run produced it. An output at its final name without
-    Spark's completion marker was not made by a resumable run and stops the job.
+    Takes the input of the job itself. Returns one row per output: 'kept' when a
+    previous run finished it from this input, 'written' when this run produced it.
     """
-    present = []
-    for name in positional_outputs():
+    path = input_path or table_path(data_dir, "usage_lines")
+    state, record = input_state(spark, path), f"{output_dir}/{INPUT_RECORD}"
+    same = is_complete_output(spark, record) and spark.read.parquet(record).first() == state.first()
+    run, kept = uuid.uuid4().hex[:12], []
+    for name in [*positional_outputs(), INPUT_RECORD]:
         final = f"{output_dir}/{name}"
-        if path_exists(spark, final):
-            if not is_complete_output(spark, final):
-                raise RuntimeError(f"{final} exists but is incomplete; move it aside and rerun")
-            present.append(name)
-    attempt = f"{output_dir}/_attempt-{uuid.uuid4().hex[:12]}"
-    status = [(n, "kept") for n in present]
-    if len(present) < len(positional_outputs()):
-        results = positional_results(positional_clean_rows(lines))
-        for name in publish_positional(spark, results, attempt, skip=present):
-            if not rename(spark, f"{attempt}/{name}", f"{output_dir}/{name}"):
-                raise RuntimeError(f"could not move {attempt}/{name} into place")
+        if same and is_complete_output(spark, final):
+            kept.append(name)
+        elif path_exists(spark, final):
+            _move(spark, final, f"{output_dir}/{ASIDE}{run}-{name}")
+    if not same:
+        state.write.parquet(record)
+    status = [(n, "kept") for n in kept if n != INPUT_RECORD]
+    if len(status) < len(positional_outputs()):
+        attempt = f"{output_dir}/_attempt-{run}"
+        results = positional_results(positional_clean_rows(input_lines(spark, path)))
+        for name in publish_positional(spark, results, attempt, skip=kept):
+            _move(spark, f"{attempt}/{name}", f"{output_dir}/{name}")
             status.append((name, "written"))
         remove_own_empty_folder(spark, attempt)
     return spark.createDataFrame(status, STATUS_SCHEMA)
 
 
-def stale_attempts(spark: SparkSession, output_dir: str) -> list[str]:
-    """Attempt folders of stopped runs (left in place, listed for the operator)."""
-    return [c for c in list_children(spark, output_dir) if c.startswith("_attempt-")]
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    if not rename(spark, source, target):
+        raise RuntimeError(f"could not move {source} to {target}")
 
 
-def positional_job_resume(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Resume the positional job over the usage_lines table of ``data_dir``."""
-    return resume_positional_job(spark, load_table(spark, data_dir, "usage_lines"), output_dir)
+def stale_attempts(spark: SparkSession, output_dir: str) -> list[str]:
+    """What stopped runs left behind: attempt folders and outputs moved aside."""
+    return [c for c in list_children(spark, output_dir) if c.startswith(("_attempt-", ASIDE))]

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -70,3 +71,13 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, s = _fs_path(spark, src)
     _, d = _fs_path(spark, dst)
     return bool(fs.rename(s, d))
+
+
+def input_state(spark: SparkSession, path: str) -> DataFrame:
+    """One row that changes when any file under the path does; no file content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("length").alias("bytes"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("state"),
+    )
