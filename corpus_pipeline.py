@@ -35,7 +35,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    An id names one document: where its row is repeated, all or none of the rows stay.
+    """
     classes = near_duplicates.near_duplicate_classes(docs)
     copies = classes.filter(F.col("class_id") != F.col("doc_id")).select("doc_id").distinct()
     return docs.select(*COLUMNS).join(copies, "doc_id", "left_anti").select(*COLUMNS)
