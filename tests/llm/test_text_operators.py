@@ -130,6 +130,23 @@ def test_near_copies_share_a_class(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).collect() == []
 
 
+def test_near_copies_are_found_in_groups_of_any_size(spark, monkeypatch):
+    """Made-up texts: each differs from the others in places of its own, just above the threshold."""
+    monkeypatch.setattr(near_duplicates, "LARGEST", 40)
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(600)]
+    rows = []
+    for i in range(300):
+        words = base[:]
+        for k in rng.sample(range(0, 600, 5), 5):
+            words[k] = f"x{i}"
+        rows.append((i, " ".join(words)))
+    rows += [(1000 + i, " ".join(f"y{rng.randrange(10**6)}" for _ in range(50))) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {i: 0 if i < 1000 else i for i, _ in rows}
+
+
 def test_url_rules_and_parts(spark):
     urls = [None, "no scheme", "HTTP://A.Net/x?y", "https://b.example.net/en/1", "http://example.com/de/?q", "http://x.org/fr/", "http://notnet/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")

@@ -16,9 +16,12 @@ are the connected groups of near copies, named by their smallest document id.
 4. The texts of each coarse group are compared exactly, all with all, through postings
    of their shingles, and again only links that join groups are kept.
 
-Groups and bands of more than ``LARGEST`` texts are split by further bands until they
-fit a task, each text going to one part for every band. Such a group is held together
-by its closest copies, which meet in some part almost surely.
+Bands and coarse groups of more than ``LARGEST`` texts are compared in blocks. First every
+text meets those of its own block and a few that all blocks share, which joins nearly all
+of a large group; then every text outside the largest group found meets all others, block
+by block. So each pair is compared or known to be connected, whatever the size of its
+group. Only a large unit of texts that are mostly unlike each other costs the square of
+its number of blocks.
 
 Texts without words are copies of nothing; shorter texts than a shingle are one
 shingle. Rows without an id get no class. Repeated rows of an id share its class.
@@ -26,11 +29,11 @@ shingle. Rows without an id get no class. Repeated rows of an id share its class
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -157,26 +160,45 @@ def _signatures(docs: DataFrame, text: str, weights: Weights) -> DataFrame:
     return add_columns(docs, StructType(fields), start).drop(text)
 
 
-def _split_large(rows: DataFrame) -> DataFrame:
-    """Split units of more than ``LARGEST`` texts.
+def _connected_units(rows: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Connected groups (``id``, ``root``) of texts that are compared within their ``unit``.
 
-    A unit not made by a band yet (``table`` is -1) becomes one part for each band key of
-    its texts. Any other is divided by one more band at a time, so each text goes to as
-    many parts as there are bands, however large its group.
+    ``compare`` gets units of about ``LARGEST`` texts at most and returns their links.
     """
-    tables, done = SAMPLES // BAND, None
-    while True:
-        sizes = rows.groupBy("unit").agg(F.count(F.lit(1)).alias("size"), F.max("used").alias("most"))
-        large = sizes.filter((F.col("size") > LARGEST) & (F.col("most") < tables)).select("unit").checkpoint()
-        if large.isEmpty():
-            return rows if done is None else done.unionByName(rows)
-        small = rows.join(large, "unit", "left_anti")
-        done = small if done is None else done.unionByName(small)
-        parts = F.when(F.col("table") < 0, F.sequence(F.lit(0), F.lit(tables - 1))).otherwise(F.array("table"))
-        split = rows.join(large, "unit").withColumn("table", F.explode(parts))
-        # Steps of 5 visit every band of a table once.
-        band = F.get("bands", (F.col("table") + 5 * F.col("used")) % tables)
-        rows = split.withColumns({"unit": F.xxhash64("unit", "table", band), "used": F.col("used") + 1}).checkpoint()
+    block = LARGEST // 2
+    # At most one row for every LARGEST rows, so it can be broadcast.
+    large = rows.groupBy("unit").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > LARGEST).checkpoint()
+    size = F.coalesce("size", F.lit(1))
+    blocks = F.ceil(size / block)
+    in_all = F.pmod(F.xxhash64("id", F.lit("shared")), size) < LARGEST // 20
+    own = F.array(_part("id", blocks))
+    parts = F.when(in_all, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(own)
+    dealt = rows.join(F.broadcast(large), "unit", "left").withColumn("part", F.explode(parts))
+    groups = connected(compare(dealt.withColumn("unit", F.xxhash64("unit", "part")).drop("part", "size")))
+    if large.isEmpty():
+        return groups
+
+    members = rows.join(F.broadcast(large.select("unit")), "unit").join(groups, "id", "left")
+    members = members.withColumn("root", F.coalesce("root", "id")).checkpoint()
+    sizes = members.groupBy("unit", "root").agg(F.count(F.lit(1)).alias("n"))
+    apart = sizes.groupBy("unit").agg(
+        F.max_by("root", "n").alias("main"), F.sum("n").alias("size"), (F.sum("n") - F.max("n")).alias("outside")
+    )
+    apart = apart.filter("outside > 0").checkpoint()
+    if apart.isEmpty():
+        return groups
+    # A grid of blocks: those outside the main group by row, all texts by column.
+    height, width = F.ceil(F.col("outside") / block), F.ceil(F.col("size") / block)
+    column = F.transform(F.sequence(F.lit(0).cast("long"), height - 1), lambda y: y * width + _part("id", width))
+    row = F.transform(F.sequence(F.lit(0).cast("long"), width - 1), lambda x: _part("id", height) * width + x)
+    cells = F.when(F.col("root") == F.col("main"), column).otherwise(F.array_union(column, row))
+    grid = members.join(F.broadcast(apart), "unit").withColumn("cell", F.explode(cells))
+    grid = grid.withColumn("unit", F.xxhash64("unit", "cell")).drop("cell", "root", "main", "size", "outside")
+    return connected(groups.toDF("a", "b").union(compare(grid)))
+
+
+def _part(column: str, parts: Column) -> Column:
+    return F.pmod(F.xxhash64(column, F.lit("part")), parts)
 
 
 class _Groups:
@@ -240,19 +262,19 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
     copies = signed.filter("id is not null and print is not null").groupBy("print").agg(F.min("id").alias("first"))
     kept = signed.join(copies, "print").filter("id = first").select("id", "marks", "bands").dropDuplicates(["id"])
 
-    banded = kept.select("id", "marks", "bands", F.posexplode("bands").alias("table", "key"), F.lit(1).alias("used"))
-    banded = banded.withColumn("unit", F.xxhash64("table", "key")).drop("key")
+    banded = kept.select("id", "marks", F.posexplode("bands").alias("table", "key"))
+    banded = banded.select(F.xxhash64("table", "key").alias("unit"), "id", "marks")
     shared = banded.groupBy("unit").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("unit")
-    units = _split_large(banded.join(shared, "unit").checkpoint())
-    coarse = connected(units.groupBy("unit").applyInArrow(_alike, "a long, b long"))
+    units = banded.join(shared, "unit").checkpoint()
+    coarse = _connected_units(units, lambda u: u.groupBy("unit").applyInArrow(_alike, "a long, b long"))
 
-    members = coarse.join(kept, "id").select(
-        F.col("root").alias("unit"), F.lit(-1).alias("table"), F.lit(0).alias("used"), "id", "bands"
-    )
-    units = _split_large(members.checkpoint()).select("unit", "id")
     sent = docs.sparkSession.sparkContext.broadcast(weights)
-    links = texts.join(units, "id").groupBy("unit").applyInArrow(lambda unit: _similar(unit, sent.value), "a long, b long")
-    classes = connected(links)
+
+    def compare(units: DataFrame) -> DataFrame:
+        held = texts.join(units, "id")
+        return held.groupBy("unit").applyInArrow(lambda unit: _similar(unit, sent.value), "a long, b long")
+
+    classes = _connected_units(coarse.select(F.col("root").alias("unit"), "id").checkpoint(), compare)
 
     firsts = copies.join(classes, copies["first"] == classes["id"], "left").select("print", F.coalesce("root", "first").alias("class_id"))
     return signed.select("id", "print").join(firsts, "print", "left").select(
