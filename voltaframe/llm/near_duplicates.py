@@ -201,57 +201,73 @@ def _part(column: str, parts: Column) -> Column:
     return F.pmod(F.xxhash64(column, F.lit("part")), parts)
 
 
-class _Groups:
-    """Union-find over rows; keeps the links that joined two groups."""
+def _links(ids: np.ndarray, among: Callable[[np.ndarray], Callable[[int], np.ndarray]]) -> pa.Table:
+    """Links that hold the groups of a unit together.
 
-    def __init__(self, ids: np.ndarray) -> None:
-        self.ids, self.parent, self.links = ids, list(range(len(ids))), []
-
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
-        return i
-
-    def join(self, i: int, others: np.ndarray) -> None:
-        for j in others.tolist():
-            a, b = self.root(i), self.root(j)
-            if a != b:
-                self.parent[a] = b
-                self.links.append((int(self.ids[i]), int(self.ids[j])))
-
-    def table(self) -> pa.Table:
-        return pa.table([pa.array([x[k] for x in self.links], pa.int64()) for k in (0, 1)], ["a", "b"])
+    ``among(rows)(i)`` tells which of ``rows`` are similar to row ``i``. Rows that a link has
+    reached are not compared with each other, so a large group of copies costs little more
+    than one comparison for each.
+    """
+    waiting, links = np.ones(len(ids), bool), []
+    rows = np.arange(len(ids))
+    similar, left = among(rows), len(ids)
+    for first in range(len(ids)):
+        reached = [first] if waiting[first] else []
+        left -= len(reached)
+        waiting[reached] = False
+        while reached and left:
+            i = reached.pop()
+            if left <= len(rows) // 2:
+                rows = np.flatnonzero(waiting)
+                similar = among(rows)
+            found = rows[similar(i)]
+            found = found[waiting[found]]
+            waiting[found] = False
+            left -= len(found)
+            reached.extend(found.tolist())
+            links.append((np.full(len(found), ids[i]), ids[found]))
+    ends = [np.concatenate([x[k] for x in links] or [ids[:0]]) for k in (0, 1)]
+    return pa.table([pa.array(x, pa.int64()) for x in ends], ["a", "b"])
 
 
 def _alike(unit: pa.Table) -> pa.Table:
     """Links between texts whose samples look similar."""
-    groups = _Groups(unit["id"].to_numpy())
     marks = np.frombuffer(b"".join(unit["marks"].to_pylist()), np.uint8).reshape(-1, SAMPLES)
-    for i in range(1, len(marks)):
-        groups.join(i, np.flatnonzero((marks[:i] == marks[i]).mean(1) >= COARSE))
-    return groups.table()
+
+    def among(rows: np.ndarray) -> Callable[[int], np.ndarray]:
+        part = marks[rows]
+        return lambda i: (part == marks[i]).mean(1) >= COARSE
+
+    return _links(unit["id"].to_numpy(), among)
 
 
 def _similar(unit: pa.Table, weights: Weights) -> pa.Table:
     """Links between texts whose weighted Jaccard similarity is high enough."""
-    groups = _Groups(unit["id"].to_numpy())
     sets = [shingles(t) for t in text_arrays(unit["text"])]
     sizes = np.array([len(s) for s, _ in sets])
     weight = np.concatenate([weights.of(*s) for s in sets])
     owner, (_, number) = np.repeat(np.arange(len(sets)), sizes), np.unique(np.concatenate([s for s, _ in sets]), return_inverse=True)
     order = np.argsort(number, kind="stable")
-    posted, posted_weight = owner[order], weight[order]
-    first = np.searchsorted(number[order], np.arange(number.max() + 2))
-    lengths, ends = np.diff(first), np.cumsum(sizes)
-    totals = np.bincount(owner, weight, len(sets))
-    for i in range(1, len(sets)):
-        own = slice(ends[i] - sizes[i], ends[i])
-        begin, length = first[number[own]], lengths[number[own]]
-        at = np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
-        common = np.bincount(posted[at], np.minimum(posted_weight[at], np.repeat(weight[own], length)), len(sets))[:i]
-        groups.join(i, np.flatnonzero(common >= SIMILARITY * (totals[:i] + totals[i] - common) - 1e-9))
-    return groups.table()
+    ends, totals = np.cumsum(sizes), np.bincount(owner, weight, len(sets))
+
+    def among(rows: np.ndarray) -> Callable[[int], np.ndarray]:
+        place = np.full(len(sets), -1)
+        place[rows] = np.arange(len(rows))
+        kept = order[place[owner[order]] >= 0]
+        posted, posted_weight = place[owner[kept]], weight[kept]
+        first = np.searchsorted(number[kept], np.arange(number.max() + 2))
+        lengths = np.diff(first)
+
+        def similar(i: int) -> np.ndarray:
+            own = slice(ends[i] - sizes[i], ends[i])
+            begin, length = first[number[own]], lengths[number[own]]
+            at = np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
+            common = np.bincount(posted[at], np.minimum(posted_weight[at], np.repeat(weight[own], length)), len(rows))
+            return common >= SIMILARITY * (totals[rows] + totals[i] - common) - 1e-9
+
+        return similar
+
+    return _links(unit["id"].to_numpy(), among)
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
