@@ -190,5 +190,23 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text.Page("<div>" * 5000 + "deep").main_text() == "deep"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><form id=f><nav>menu</nav><div>{0}</div></form><footer>foot</footer>",
+        "<body><main class='has-sidebar'>{0}</main><aside>other</aside>",
+        "<body><div class='content no-sidebar'>{0}</div>",
+        "<body><div class=banner><article>{0}</article></div><section class=comments><article>{0}{0}</article></section>",
+        "<body><div><p class='ad'>buy{0}</div>",
+        "<body><ul><li class='share'>share</ul><div>{0}</div>",
+        "<head><meta charset=utf-8><div><button>more<div>{0}</div>",
+    ],
+)
+def test_main_text_keeps_articles_in_or_after_marked_elements(page):
+    prose = "some words of prose and more. " * 12
+    got = main_text.Page(page.format(f"<p>{prose}</p><p>{prose}</p>")).main_text()
+    assert got.removeprefix("more\n\n") == f"{prose.strip()}\n\n{prose.strip()}"
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokenizer_file().startswith(os.environ["TOKENIZER_DIR"])

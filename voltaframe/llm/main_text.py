@@ -7,9 +7,11 @@ enclosing elements as long as none is less dense than the page's body, so that a
 heading beside the paragraphs stays; it never leaves an ``article`` or ``main``.
 
 Scripts, forms, menus, page headers and footers, sidebars, adverts, notices and
-reader comments are left out beforehand by tag, role, class or id. The page is cut
-into tags and texts with one regular expression and handled without recursion, so
-broken, unclosed and very deeply nested markup is fine.
+reader comments are left out beforehand by tag, role, class or id. Such a mark can be
+wrong: an element that holds the page's only article, and a form or an element marked by
+name that holds most of the text outside links, stays. The page is cut into tags and
+texts with one regular expression and handled without recursion, so broken, unclosed and
+very deeply nested markup is fine.
 
 Inside a block white space becomes one space; blocks follow in page order, separated
 by an empty line. Null and empty pages, and pages without text, give an empty text.
@@ -40,7 +42,8 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidde
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Their content is not markup.
 RAW = set("script style textarea title noscript iframe template xmp".split())
-LEFT_OUT = RAW | set("head nav aside footer form button select svg canvas object dialog menu".split())
+CONTROLS = set("button select svg canvas".split())
+LEFT_OUT = set("nav aside footer form object dialog menu".split())
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small"
     " span strike strong sub sup time tt u var wbr".split()
@@ -53,25 +56,38 @@ ENDED_BY = {
     "tr": {"tr", "tbody", "tfoot"},
     "td": {"td", "th", "tr"},
     "th": {"td", "th", "tr"},
-    "option": {"option"},
 }
-# Words of classes, ids and roles that mark what is not the article.
+ENDED_BY_ANY = set().union(*ENDED_BY.values())
+# Classes, ids and roles that mark what is not the article.
 NOISE = set(
     "ad ads advert adverts advertisement advertising adsense sponsored sponsor promo promotion banner cookie"
     " cookies consent gdpr notice popup modal overlay comment comments disqus respond sidebar menu nav navbar"
     " navigation breadcrumb breadcrumbs masthead footer share sharing social related recommended newsletter"
     " subscribe signup login search complementary contentinfo".split()
 )
+# They may stand beside such a name, as in "left-menu" or "site-footer".
+PLACES = set("site top bottom left right box bar list area slot".split())
+# Often longer than the article, and each may be an article element of its own.
+READERS = set("comment comments disqus respond".split())
 ARTICLE = {"article", "main"}
+# How an element is marked: by its tag, by a name or as a form, or as reader comments.
+BY_TAG, BY_NAME, BY_READERS = 1, 2, 3
 
 
-def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in LEFT_OUT or (tag == "header" and not in_article):
-        return True
-    if not attributes or tag in ("html", "body"):
-        return False
-    words = {w for _, v in ATTRIBUTE.findall(attributes) for w in re.split(r"[^a-z]+", v.lower())}
-    return bool(words & NOISE) or ("header" in words and not in_article) or bool(HIDDEN.search(attributes))
+def _mark(tag: str, attributes: str, in_article: bool) -> int:
+    """How an element is marked as not being the article; 0 if it is not."""
+    if attributes and tag not in ("html", "body"):
+        noise = NOISE if in_article else NOISE | {"header"}
+        for _, value in ATTRIBUTE.findall(attributes):
+            for name in value.strip("\"'").lower().split():
+                words = set(re.findall("[a-z]+", name))
+                if words & noise and words <= noise | PLACES:
+                    return BY_READERS if words & READERS else BY_NAME
+        if HIDDEN.search(attributes):
+            return BY_NAME
+    if tag == "form":
+        return BY_NAME
+    return BY_TAG if tag in LEFT_OUT or (tag == "header" and not in_article) else 0
 
 
 class Page:
@@ -83,7 +99,11 @@ class Page:
         # (element, text) in page order; a text of None ends a block.
         self.pieces: list[tuple[int, str | None]] = []
         self._open = [0]
+        # Open links and articles, now and (after the kind of mark) where each marked element began.
+        self._links = self._articles = 0
+        self._marked: dict[int, tuple[int, int, int]] = {}
         self._read(content)
+        self._leave_out()
 
     def _text(self, text: str, linked: bool) -> None:
         if text:
@@ -94,15 +114,23 @@ class Page:
             self.pieces.append((node, text))
 
     def _close(self, place: int) -> None:
+        for node in reversed(self._open[place:]):
+            if node in self._marked:
+                _, self._links, self._articles = self._marked[node]
         del self._open[place:]
 
     def _start(self, tag: str) -> None:
         tags = [self.tags[n] for n in self._open[-12:]]
-        ended = ENDED_BY.get(tags[-1], set()) | ({tag} if tag in ("li", "tr", "td", "th", "dt", "dd") else set())
         if tag not in INLINE and "p" in tags:
             self._close(len(self._open) - len(tags) + tags.index("p"))
-        elif tag in ended:
+        elif tags[-1] == "head" and tag not in VOID:
             self._close(len(self._open) - 1)
+        while tag in ENDED_BY_ANY:
+            # Inline elements without an end tag end with the block around them.
+            place = next((i for i in range(len(self._open) - 1, 0, -1) if self.tags[self._open[i]] not in INLINE), 0)
+            if tag not in ENDED_BY.get(self.tags[self._open[place]], ()):
+                break
+            self._close(place)
         self.tags.append(tag)
         self.parents.append(self._open[-1])
         self.own.append(0)
@@ -111,12 +139,10 @@ class Page:
             self._open.append(len(self.tags) - 1)
 
     def _read(self, content: str) -> None:
-        at, skipped, depth, links, articles = 0, "", 0, 0, 0
-        end = len(content)
+        at, end = 0, len(content)
         while at < end:
             found = MARKUP.search(content, at)
-            if not skipped:
-                self._text(content[at : found.start() if found else end], links > 0)
+            self._text(content[at : found.start() if found else end], self._links > 0)
             if not found:
                 break
             at = found.end()
@@ -128,30 +154,56 @@ class Page:
                 close = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(content, at)
                 at = close.end() if close else end
                 continue
-            if skipped:
-                # Left-out elements end with their own closing tag.
-                if tag == skipped and tag not in VOID:
-                    depth += -1 if closing else 1
-                    skipped = skipped if depth else ""
-                elif skipped == "head" and tag == "body":
-                    skipped = ""
-                continue
             if tag not in INLINE:
                 self.pieces.append((self._open[-1], None))
             elif tag == "br":
                 self.pieces.append((self._open[-1], " "))
-            links = max(0, links + (-1 if closing else 1)) if tag == "a" else links
-            if closing:
-                articles -= tag in ARTICLE and articles > 0
+            if tag in CONTROLS:
+                # Without an end tag before the next one of its kind, only the tag is left out.
+                close = re.compile(rf"<(/?){tag}\b[^>]*>", re.IGNORECASE).search(content, at)
+                at = close.end() if close and close[1] and not closing else at
+            elif closing:
+                self._links -= tag == "a" and self._links > 0
+                self._articles -= tag in ARTICLE and self._articles > 0
                 for place in range(len(self._open) - 1, 0, -1):
                     if self.tags[self._open[place]] == tag:
                         self._close(place)
                         break
-            elif tag not in VOID and _is_noise(tag, attributes, articles > 0):
-                skipped, depth = tag, 1
             elif tag != "html":
-                articles += tag in ARTICLE
                 self._start(tag)
+                mark = 0 if tag in VOID else _mark(tag, attributes, self._articles > 0)
+                if mark:
+                    self._marked[len(self.tags) - 1] = mark, self._links, self._articles
+                self._links += tag == "a"
+                self._articles += tag in ARTICLE
+
+    def _leave_out(self) -> None:
+        """Remove marked elements, but not those that hold the article."""
+        n = len(self.tags)
+        marks = [self._marked.get(i, (0,))[0] for i in range(n)]
+        plain = [a - b for a, b in zip(self.own, self.own_linked)]
+        articles = [int(t in ARTICLE) for t in self.tags]
+        # Is the element, or one around it, marked?
+        inside = marks[:]
+        for node in range(1, n):
+            inside[node] = inside[node] or inside[self.parents[node]]
+        alone = not any(a and not i for a, i in zip(articles, inside))
+        for node in range(n - 1, 0, -1):
+            if marks[node] != BY_READERS:
+                plain[self.parents[node]] += plain[node]
+                articles[self.parents[node]] += articles[node]
+        new, kept = [0] * n, [0]
+        for node in range(1, n):
+            most = marks[node] == BY_NAME and 2 * plain[node] > plain[0]
+            stays = not marks[node] or (marks[node] != BY_READERS and (most or (alone and articles[node])))
+            if new[self.parents[node]] < 0 or not stays:
+                new[node] = -1
+            else:
+                new[node] = len(kept)
+                kept.append(node)
+        self.pieces = [(new[node], text) for node, text in self.pieces if new[node] >= 0]
+        self.parents = [-1, *(new[self.parents[i]] for i in kept[1:])]
+        self.tags, self.own, self.own_linked = ([x[i] for i in kept] for x in (self.tags, self.own, self.own_linked))
 
     def main_text(self) -> str:
         """The text of the selected element."""
