@@ -79,6 +79,13 @@ def test_benchmark_windows_are_found_in_any_number_of_blocks(spark, docs, texts,
     assert not [r for r in contamination.find_contamination(contamination.remove_spans(found), benchmark.filter("item_id = '2'")).collect() if r.hit_items]
 
 
+def test_a_task_holds_one_block_of_the_benchmark(spark, docs, monkeypatch):
+    monkeypatch.setattr(contamination, "BLOCK_BYTES", 20)
+    benchmark = spark.createDataFrame([(str(i), f"item {i} of many") for i in range(6)], "item_id string, text string")
+    found = contamination.find_contamination(docs, benchmark)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_licence_phrases_are_found_at_every_place():
     words = "mit license apache general public gnu lesser the under licensed version 2 0".split()
     scanner = license_scan.LicenseScanner(license_scan.PHRASES, license_scan.NOTICES)

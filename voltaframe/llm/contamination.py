@@ -7,8 +7,9 @@ rolls over the words of its documents, looks the windows up and confirms every h
 word by word. A document is never shuffled.
 
 A benchmark too large for one broadcast is scanned in blocks of items of at most
-about ``BLOCK_BYTES`` of text, one after the other over all documents, so what is sent
-to the tasks at once is bounded whatever the benchmark's size.
+about ``BLOCK_BYTES`` of text, one after the other over all documents. The hits of a block
+are checkpointed before the next block is read, so the driver and each task hold one
+block at a time whatever the benchmark's size.
 
 Null and empty texts, of documents or items, have no words and no hits. Items that
 share an id count once; a hit of an item without an id marks words but names nothing.
@@ -17,9 +18,11 @@ share an id count once; a hit of an item without an id marks words but names not
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -28,7 +31,8 @@ from voltaframe.llm.arrow_columns import Compute, add_columns
 from voltaframe.llm.word_hashes import LETTERS_AND_DIGITS, text_arrays, window_hashes, without_words
 
 WINDOW = 10
-BLOCK_BYTES = 32 << 20
+# Some 300,000 windows, which take a few hundred MB when they can be looked up.
+BLOCK_BYTES = 2 << 20
 # The lookup is preceded by a table of flags indexed by the top bits of a hash.
 FLAG_BITS = 20
 
@@ -83,17 +87,19 @@ class BenchmarkWindows:
         return starts, hit, found
 
 
-def _blocks(benchmark: DataFrame, item: str, text: str, window: int) -> list:
-    """The benchmark as broadcast blocks of bounded size."""
+def _blocks(benchmark: DataFrame, item: str, text: str, window: int) -> Iterator[tuple[Broadcast, bool]]:
+    """The benchmark as broadcast blocks of bounded size, each made when it is asked for, and whether it is the last."""
     spark = benchmark.sparkSession
     count = 1 + (benchmark.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BLOCK_BYTES
     block = F.pmod(F.xxhash64(item, text), F.lit(count))
-    out = []
     for b in range(count):
         rows = benchmark.filter(block == b).select(F.col(item).cast("string"), text).toArrow()
         texts = list(text_arrays(rows.column(1)))
-        out.append(spark.sparkContext.broadcast(BenchmarkWindows(rows.column(0).to_pylist(), texts, window)))
-    return out
+        if b:
+            # The caller is done with the block before.
+            shared.unpersist()
+        shared = spark.sparkContext.broadcast(BenchmarkWindows(rows.column(0).to_pylist(), texts, window))
+        yield shared, b + 1 == count
 
 
 def find_contamination(
@@ -101,7 +107,7 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``n_words``, ``hit_spans`` (disjoint word positions, end exclusive) and
     ``hit_items`` (sorted ids of the items found)."""
-    for number, shared in enumerate(_blocks(benchmark, item, "text", window)):
+    for number, (shared, last) in enumerate(_blocks(benchmark, item, "text", window)):
 
         def start(shared=shared, merge: bool = number > 0) -> Compute:
             windows = shared.value
@@ -125,6 +131,7 @@ def find_contamination(
             return compute
 
         docs = add_columns(docs, FIELDS, start)
+        docs = docs if last else docs.checkpoint()
     return docs
 
 
