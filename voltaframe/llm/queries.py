@@ -17,13 +17,17 @@ from voltaframe.llm import (
     language_codes,
     license_scan,
     main_text,
+    page_archive,
+    phrases,
     quality_ranking,
     quality_rules,
     repeated_windows,
     url_filter,
+    whitening,
 )
 from voltaframe.llm import near_duplicates as duplicates
 from voltaframe.sources.tables import load_table
+from voltaframe.storage import new_run_folder
 
 
 def texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,3 +159,53 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = load_table(spark, data_dir, "pages").select("page_id", "url", "html")
     found = main_text.extract_main_text(pages)
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the pages to a WARC archive and return the records that it holds."""
+    pages = load_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    folder = folder or new_run_folder(spark, "page_archive")
+    page_archive.write_archive(pages, folder)
+    return page_archive.read_archive(spark, folder, payloads=False).select(
+        F.col("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along the leading components of all embeddings, with unit variance."""
+    vectors = load_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    numbers = lambda values, kind: F.array(*(F.lit(v) for v in values.tolist())).cast(f"array<{kind}>")
+    apart = F.zip_with("steps", numbers(model.sums, "bigint"), lambda x, s: F.lit(model.n) * x - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: total + d * d)
+    rows = whitening.whiten(vectors, model).filter("whitened is not null").select(
+        "vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")
+    )
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(numbers(model.explained, "double"), F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading collocations of two and three words in each language."""
+    found = phrases.mine_phrases(load_table(spark, data_dir, "documents").select("lang", "text"))
+    return found.select(
+        F.col("group").alias("lang"),
+        F.col("rank").cast("long").alias("rank"),
+        "phrase",
+        F.col("n").alias("a"),
+        "l",
+        "r",
+        F.col("total").alias("n"),
+        "score",
+    )

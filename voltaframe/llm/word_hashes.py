@@ -119,6 +119,25 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return mix((sums[length:] - sums[:n]) * _word_powers.down[:n])
 
 
+def pack(values: np.ndarray) -> bytes:
+    """64-bit numbers by byte position, so that the many equal high bytes compress."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def bucket_slices(hashes: np.ndarray, buckets: int) -> list[tuple[int, int, int]]:
+    """(bucket, start, end) of the buckets that hold one of the sorted hashes.
+
+    Buckets are equal ranges of hashes; there are fewer than 2**32.
+    """
+    number = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    starts = np.flatnonzero(np.diff(number, prepend=~number[:1]))
+    return list(zip(number[starts].tolist(), starts.tolist(), np.append(starts[1:], len(hashes)).tolist()))
+
+
 def covered(flags: np.ndarray, length: int, total: int) -> np.ndarray:
     """Which of ``total`` words lie in a flagged window of ``length`` words."""
     steps = np.zeros(total + 1, np.int32)
