@@ -63,7 +63,7 @@ def _pieces(text: bytes) -> Iterator[bytes]:
     yield text[at:]
 
 
-def _occurrences(text: bytes) -> tuple[int, pa.Array, np.ndarray]:
+def _occurrences(text: bytes) -> tuple[int, pa.Array, bytes]:
     """Number of words, the different ones, and their places in order with -1 between pieces."""
     data = np.frombuffer(text, np.uint8)
     starts, ends = WORDS.bounds(data)
@@ -72,7 +72,7 @@ def _occurrences(text: bytes) -> tuple[int, pa.Array, np.ndarray]:
     words = [folded[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
     piece = np.cumsum(ENDS_PIECE[data])[starts]
     places = np.insert(number, np.flatnonzero(np.diff(piece)) + 1, -1)
-    return len(starts), pa.array(words, pa.binary()).cast(pa.string()), places.astype(np.int32)
+    return len(starts), pa.array(words, pa.binary()).cast(pa.string()), pack(places.astype(np.int32))
 
 
 def store_occurrences(docs: DataFrame, group: str, text: str, folder: str) -> DataFrame:
@@ -86,9 +86,10 @@ def store_occurrences(docs: DataFrame, group: str, text: str, folder: str) -> Da
             n, words, places = _occurrences(b"\n".join(waiting.pop(name)))
             sizes.pop(name)
             count += 1
-            listed = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) for x in (words, places)]
+            words = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)
             number = (TaskContext.get().partitionId() << 32) + count
-            return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([name]), pa.array([n]), *listed], ["block", "group", "n", "words", "places"])
+            columns = [pa.array([number]), pa.array([name]), pa.array([n]), words, pa.array([places])]
+            return pa.RecordBatch.from_arrays(columns, ["block", "group", "n", "words", "places"])
 
         for batch in batches:
             for name, data in zip(batch.column(0).to_pylist(), text_arrays(batch.column(1))):
@@ -101,7 +102,7 @@ def store_occurrences(docs: DataFrame, group: str, text: str, folder: str) -> Da
             yield block(name)
 
     rows = docs.select(F.coalesce(F.col(group).cast("string"), F.lit(UNKNOWN)).alias("group"), F.col(text).alias("text"))
-    rows.mapInArrow(blocks, "block long, group string, n long, words array<string>, places array<int>").write.parquet(folder)
+    rows.mapInArrow(blocks, "block long, group string, n long, words array<string>, places binary").write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
@@ -124,11 +125,10 @@ class Filter:
 class _Block:
     """The occurrences of a block, joined to phrases by adjacent position."""
 
-    def __init__(self, row: dict, longest: int) -> None:
-        self.number, self.group, self.words = row["block"], row["group"], row["words"]
+    def __init__(self, number: int, group: str, words: pa.Array, places: bytes, longest: int) -> None:
+        self.number, self.group, self.words, self.places = number, group, words, unpack(places, np.int32)
         # Each word has its group in its hash, so phrases of different groups differ.
         own = LINES.words(np.frombuffer("\n".join([self.group + " ", *self.words.to_pylist()]).encode(), np.uint8))
-        self.places = row["places"].to_numpy()
         hashes = np.append(mix(own[1:] ^ own[:1]), np.uint64(0))[self.places]
         self.phrases = {k: window_hashes(hashes, k) for k in range(1, longest + 1)}
         self.inside = {1: self.places >= 0}
@@ -148,8 +148,8 @@ def _owned(hashes: np.ndarray, block: np.ndarray) -> np.ndarray:
 def _blocks(batches: Iterable[pa.RecordBatch], longest: int) -> Iterator[_Block]:
     for batch in batches:
         for i in range(batch.num_rows):
-            row = {c: batch.column(c)[i] for c in ("block", "group", "words", "places")}
-            yield _Block({c: v.values if c in ("words", "places") else v.as_py() for c, v in row.items()}, longest)
+            number, group, places = (batch.column(c)[i].as_py() for c in ("block", "group", "places"))
+            yield _Block(number, group, batch.column("words")[i].values, places, longest)
 
 
 def count_phrases(occurrences: DataFrame, length: int, shorter: Filter | None, least: int, buckets: int) -> DataFrame:
@@ -187,21 +187,24 @@ def count_phrases(occurrences: DataFrame, length: int, shorter: Filter | None, l
     return dealt.groupBy("bucket").applyInArrow(totals, "phrase long, n long, owned long").checkpoint()
 
 
-def name_phrases(occurrences: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
+def name_phrases(occurrences: DataFrame, frequent: DataFrame, known: dict[int, Filter]) -> DataFrame:
     """Frequent phrases of two words and more, with their words and the hashes of their parts.
 
+    ``known`` holds the frequent phrases by length; ``frequent`` has their owners.
+
     ``cuts`` holds, for a cut after each word but the last, the part before and the part after.
     """
-    sent = occurrences.sparkSession.sparkContext.broadcast(Filter(frequent, "owned"))
+    longest = max(known)
+    sent = occurrences.sparkSession.sparkContext.broadcast((known, Filter(frequent, "owned")))
 
     def names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, owners = sent.value
         for block in _blocks(batches, longest):
             for k in range(2, longest + 1):
-                at = np.flatnonzero(block.inside[k])
-                hashes = block.phrases[k][at]
-                own = sent.value.holds(block.owned(hashes))
-                found, first = np.unique(hashes[own], return_index=True)
-                at = at[own][first]
+                at = np.flatnonzero(block.inside[k] & known[k].holds(block.phrases[k]))
+                at = at[owners.holds(block.owned(block.phrases[k][at]))]
+                found, first = np.unique(block.phrases[k][at], return_index=True)
+                at = at[first]
                 words = [block.words.take(pa.array(block.places[at + i])) for i in range(k)]
                 phrase = [" ".join(w) for w in zip(*(w.to_pylist() for w in words))]
                 cuts = [part for j in range(1, k) for part in (block.phrases[j][at], block.phrases[k - j][at + j])]
@@ -256,14 +259,13 @@ def mine_phrases(
     occurrences = store_occurrences(docs, group, text, f"{new_run_folder(docs.sparkSession, 'phrases')}/occurrences")
     totals = occurrences.groupBy("group").agg(F.sum("n").alias("total"))
     buckets = 1 + (occurrences.agg(F.sum("n")).first()[0] or 0) // BUCKET_ENTRIES
-    frequent, shorter = [], None
-    for length in range(1, longest + 1):
-        frequent.append(count_phrases(occurrences, length, shorter, least, buckets))
-        shorter = Filter(frequent[-1], "phrase")
-    counts = frequent[0]
-    for more in frequent[1:]:
-        counts = counts.union(more)
-    phrases = name_phrases(occurrences, counts, longest).checkpoint()
+    counts = count_phrases(occurrences, 1, None, least, buckets)
+    known, named = {1: Filter(counts, "phrase")}, counts.limit(0)
+    for length in range(2, longest + 1):
+        found = count_phrases(occurrences, length, known[length - 1], least, buckets)
+        known[length], named = Filter(found, "phrase"), named.union(found)
+    counts = counts.union(named)
+    phrases = name_phrases(occurrences, named, known).checkpoint()
     # The first cut's second part and the last cut's first part are one word shorter.
     inner = F.array(F.get("cuts", F.lit(1)), F.get("cuts", F.size("cuts") - 2))
     longer = phrases.filter(F.size("cuts") > 2).select(F.explode(inner).alias("phrase"), F.col("n").alias("longer"))

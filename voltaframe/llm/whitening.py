@@ -39,6 +39,7 @@ GRID = 64
 OFFSET = 1_000_000
 LARGEST = float(1 << 45)
 COMPONENTS = 16
+ADDED_BY = 32
 EPSILON = float(np.finfo(float).eps)
 
 
@@ -128,13 +129,20 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 def _summed(rows: DataFrame, measure: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
     """The sum over all vectors of what ``measure`` makes of a matrix of some of them."""
 
-    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [measure(_matrix(b.column(0))).ravel() for b in batches if b.num_rows]
-        if parts:
-            yield pa.RecordBatch.from_arrays([pa.array([np.sum(parts, 0)])], ["part"])
+    def add(measure: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = None
+            for part in (measure(_matrix(b.column(0))).ravel() for b in batches if b.num_rows):
+                total = part if total is None else total + part
+            if total is not None:
+                yield pa.RecordBatch.from_arrays([pa.array([total])], ["part"])
 
-    parts = rows.select("steps").mapInArrow(add, f"part array<{kind}>").select(F.posexplode("part").alias("at", "part"))
-    return parts.groupBy("at").agg(F.sum("part").alias("total")).orderBy("at").toArrow()["total"].to_numpy()
+        return run
+
+    # Tasks add up their vectors, ADDED_BY tasks those sums, and the driver the few that are left.
+    sums = rows.select("steps").mapInArrow(add(measure), f"part array<{kind}>").repartition(ADDED_BY)
+    last = sums.mapInArrow(add(lambda x: x.sum(0)), f"part array<{kind}>").toArrow()["part"]
+    return np.sum([_matrix(x).sum(0) for x in last.chunks], 0)
 
 
 def fit(vectors: DataFrame, vector: str = "embedding", components: int = COMPONENTS) -> Whitening:

@@ -120,12 +120,13 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """64-bit numbers by byte position, so that the many equal high bytes compress."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Numbers by byte position, so that the many equal high bytes compress."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def bucket_slices(hashes: np.ndarray, buckets: int) -> list[tuple[int, int, int]]:
