@@ -25,7 +25,7 @@ def read_lines(spark, folder):
 
 def test_positional_job_writes_every_output(spark, data_dir, workdir):
     results, folder = positional.run_positional_job(spark, data_dir, output_dir=f"{workdir}/out")
-    assert sorted(os.listdir(folder)) == sorted([*positional_outputs(), positional.INPUT_RECORD])
+    assert sorted(n for n in os.listdir(folder) if not n.startswith(".")) == sorted([*positional_outputs(), positional.INPUT_RECORD])
     assert read_lines(spark, f"{folder}/avg_usage_by_community_rdd") == ["Oakland,200.00,20.00", "Alpha,2000.00,200.00"]
     assert read_lines(spark, f"{folder}/avg_usage_by_community_rdd.csv")[0] == "COMMUNITY AREA NAME,avg_kwh,avg_therms"
     report = read_lines(spark, f"{folder}/analysis_results_rdd.txt")

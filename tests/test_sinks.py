@@ -99,3 +99,14 @@ def test_many_part_files_read_back_in_order(spark, workdir):
         assert [r["line"] for r in back] == [f"line {i:03d}" for i in range(500)]
     finally:
         spark.conf.set(key, before)
+
+
+def test_results_are_plain_files_that_replace_earlier_ones(spark, workdir):
+    import os
+
+    path = f"{workdir}/age.csv"
+    for value in ("1.00", "2.00"):
+        lines = spark.createDataFrame([(1, f"0,{value}")], "position int, line string")
+        write_formatted_csv(lines, path, ["age_bin", "avg_kwh"])
+        assert open(path).read() == f"age_bin,avg_kwh\n0,{value}\n"
+    assert {n for n in os.listdir(workdir) if not n.startswith(".")} == {"age.csv"}

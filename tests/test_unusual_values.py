@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from voltaframe.functions.binning import fixed_width_bin
 from voltaframe.functions.text import quoted_field_split, split_every_comma
 from voltaframe.operators.versions import latest_versions
-from voltaframe.plans import overview, typed
+from voltaframe.operators import typed as cleaning
+from voltaframe.plans import charts, overview, typed
 from voltaframe.sources import extract_csv
 
 
@@ -80,5 +81,45 @@ def test_latest_version_of_copies_and_corrections(spark):
     rows = [(1, day(3), "old"), (1, day(5), "new"), (1, day(5), "new"), (2, day(4), None), (2, day(4), None)]
     latest = latest_versions(spark.createDataFrame(rows, "record_id long, loaded_at timestamp, total_kwh string"))
     assert sorted(map(tuple, latest.collect())) == [(1, day(5), 2, "new"), (2, day(4), 1, None)]
-    plan = latest._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert "collect_set" not in latest._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_infinite_measures_are_numbers(spark):
+    row = lambda i, kwh: (i, dt.datetime(2011, 1, 1), "Loop", "Home", kwh, "1", 1.0, 2.0)
+    records = spark.createDataFrame(
+        [row(1, "1e400"), row(2, "NaN"), row(3, "5"), row(4, None)],
+        "record_id long, loaded_at timestamp, community_area_name string, building_type string, total_kwh string, "
+        "total_therms string, total_population double, average_building_age double",
+    )
+    kept = cleaning.typed_clean_rows(records)
+    assert {(r.record_id, r.kwh) for r in kept.collect()} == {(1, float("inf")), (3, 5.0)}
+    assert {(r.record_id, r.reason) for r in cleaning.typed_rejected_rows(records).collect()} == {(2, "bad_kwh"), (4, "bad_kwh")}
+    assert [r.record_id for r in kept.filter(cleaning.finite_measures()).collect()] == [3]
+
+
+def test_csv_files_with_very_wide_lines(spark, workdir):
+    fields = [""] * 73
+    fields[0], fields[1], fields[2], fields[16], fields[31], fields[66] = '"Loop, East"', "12", "Home", "5", " 1e1 ", "3"
+    wide = ",".join(fields + ["x"] * 30_000)
+    with open(f"{workdir}/wide.csv", "w") as out:
+        out.write("\n".join([",".join(f"C{i}" for i in range(73)), wide, "", ",".join(fields[:3])]) + "\n")
+    rows = extract_csv.read_extract_csv_files(spark, f"{workdir}/wide.csv").orderBy("total_kwh").collect()
+    assert [(r.community_area_name, r.census_block, r.total_kwh, r.total_therms) for r in rows] == [
+        ("Loop, East", 12, None, None),
+        ("Loop, East", 12, 5.0, 10.0),
+    ]
+
+
+def test_charts_keep_means_that_are_not_numbers(spark):
+    files = {
+        "age_energy_correlation_rdd.csv": ["age_bin,avg_kwh,avg_therms", "40,NaN,3.00"],
+        "avg_usage_by_community_rdd.csv": ["COMMUNITY AREA NAME,avg_kwh,avg_therms", "Loop,1.00,2.00"],
+    }
+    rows = [(1, name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)]
+    lines = spark.createDataFrame(rows, "run_id long, file_name string, line_no int, line string")
+    got = {(r.chart, r.series, r.category, str(r.y)) for r in charts.chart_tables(lines).collect()}
+    assert got == {
+        ("age", "Avg kWh", None, "nan"),
+        ("age", "Avg Therms", None, "3.0"),
+        ("community", "Total Energy (kWh + Therms)", "Loop", "3.0"),
+    }

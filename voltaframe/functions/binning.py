@@ -12,6 +12,12 @@ def is_finite(c: Column | str) -> Column:
     return F.coalesce(c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), F.lit(False))
 
 
+def is_number(c: Column | str) -> Column:
+    """True when the value is neither null nor NaN; infinite values count as numbers."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.coalesce(c.isNotNull() & ~F.isnan(c), F.lit(False))
+
+
 def fixed_width_bin(c: Column | str, width: int = 10) -> Column:
     """Lower edge of the half-open bin [edge, edge + width) holding the value, as bigint.
 

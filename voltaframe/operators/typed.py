@@ -2,8 +2,9 @@
 
 Measures arrive as text; they are read with the number grammar of
 :mod:`voltaframe.functions.numbers`, and a row is kept when it has a community,
-a building type, a finite age and finite kWh and therms. Keys are kept exactly
-as stored: no trimming or case folding.
+a building type, a finite age, and kWh and therms that are numbers. Text such as
+'1e400' reads as infinite, which is a number; jobs that need finite measures filter
+with :func:`finite_measures`. Keys are kept exactly as stored: no trimming or case folding.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltaframe.functions.binning import fixed_width_bin, is_finite
+from voltaframe.functions.binning import fixed_width_bin, is_finite, is_number
 from voltaframe.functions.numbers import parse_number
 from voltaframe.operators.once import with_computed
 
@@ -50,8 +51,8 @@ def rejection_reason() -> Column:
     return (
         F.when(F.col("community_area_name").isNull(), F.lit("missing_community"))
         .when(F.col("building_type").isNull(), F.lit("missing_type"))
-        .when(~is_finite("kwh"), F.lit("bad_kwh"))
-        .when(~is_finite("therms"), F.lit("bad_therms"))
+        .when(~is_number("kwh"), F.lit("bad_kwh"))
+        .when(~is_number("therms"), F.lit("bad_therms"))
         .when(~is_finite("average_building_age"), F.lit("bad_age"))
     )
 
@@ -63,11 +64,16 @@ def keep_condition() -> Column:
         & F.col("building_type").isNotNull()
         & F.col("average_building_age").isNotNull()
         & is_finite("average_building_age")
-        & is_finite("kwh")
-        & is_finite("therms")
+        & is_number("kwh")
+        & is_number("therms")
     )
 
 
+def finite_measures() -> Column:
+    """True for clean rows whose kWh and therms are finite."""
+    return is_finite("kwh") & is_finite("therms")
+
+
 def typed_clean_rows(records: DataFrame) -> DataFrame:
     """Rows of usage records kept by typed cleaning, with numeric kWh and therms.
 

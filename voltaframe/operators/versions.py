@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 def latest_versions(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per record_id: the row with the greatest loaded_at, plus ``versions``.
 
-    Rows equal in (record_id, loaded_at) are copies and count as one version. One
-    aggregation combines rows map-side, so a record id re-sent very often never lands
-    in one task whole.
+    Rows equal in (record_id, loaded_at) are copies and count as one version. Both
+    aggregations combine rows map-side, so a record id re-sent very often never lands
+    in one task whole, and no list of its versions is ever held.
     """
     keep = [c for c in (columns or records.columns) if c not in ("record_id", "loaded_at")]
-    latest = records.groupBy("record_id").agg(
+    each = records.groupBy("record_id", "loaded_at").agg(F.first(F.struct(*keep)).alias("v"))
+    latest = each.groupBy("record_id").agg(
         F.max("loaded_at").alias("loaded_at"),
-        F.size(F.collect_set("loaded_at")).cast("long").alias("versions"),
-        F.max_by(F.struct(*keep), "loaded_at").alias("v"),
+        F.count(F.lit(1)).alias("versions"),
+        F.max_by("v", "loaded_at").alias("v"),
     )
     return latest.select("record_id", "loaded_at", "versions", "v.*")

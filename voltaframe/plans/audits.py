@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voltaframe.functions.binning import is_finite
 from voltaframe.operators import audits as ops
 from voltaframe.operators.regression import least_squares_by
-from voltaframe.operators.typed import typed_clean_rows_with, with_age_bin
+from voltaframe.operators.typed import finite_measures, typed_clean_rows_with, with_age_bin
 from voltaframe.operators.versions import latest_versions
 from voltaframe.plans.common import log
 from voltaframe.sources.tables import load_table
@@ -33,7 +33,7 @@ DRIVERS = {
 
 def _current_clean(spark: SparkSession, data_dir: str, extra: list[str]) -> DataFrame:
     records = load_table(spark, data_dir, "usage_records")
-    return typed_clean_rows_with(latest_versions(records, CLEANED + extra), extra)
+    return typed_clean_rows_with(latest_versions(records, CLEANED + extra), extra).filter(finite_measures())
 
 
 def high_intensity_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ WITH measured AS (
 clean AS (
   SELECT * FROM measured
   WHERE community_area_name IS NOT NULL AND building_type IS NOT NULL
-    AND (average_building_age IS NOT NULL AND isfinite(average_building_age)) AND (kwh IS NOT NULL AND isfinite(kwh)) AND (therms IS NOT NULL AND isfinite(therms))
+    AND (average_building_age IS NOT NULL AND isfinite(average_building_age)) AND (kwh IS NOT NULL AND NOT isnan(kwh)) AND (therms IS NOT NULL AND NOT isnan(therms))
 )
 SELECT 'kwh' AS measure, CAST(count(*) AS BIGINT) AS n,
   CASE WHEN count(*) >= 2 AND var_pop(average_building_age) > 0 AND var_pop(kwh) > 0 THEN corr(average_building_age, kwh) END AS pearson_r

@@ -8,7 +8,7 @@ clean AS (
   SELECT * FROM measured
   WHERE community_area_name IS NOT NULL AND building_type IS NOT NULL
     AND (average_building_age IS NOT NULL AND isfinite(average_building_age))
-    AND (kwh IS NOT NULL AND isfinite(kwh)) AND (therms IS NOT NULL AND isfinite(therms))
+    AND (kwh IS NOT NULL AND NOT isnan(kwh)) AND (therms IS NOT NULL AND NOT isnan(therms))
 ),
 grouped AS (
   SELECT community_area_name, CAST(count(*) AS BIGINT) AS rows, sum(total_population) AS population,

@@ -11,7 +11,7 @@ measured AS (SELECT *, CASE WHEN regexp_full_match(regexp_replace(total_kwh, '^\
 clean AS (
   SELECT * FROM measured
   WHERE community_area_name IS NOT NULL AND building_type IS NOT NULL
-    AND (average_building_age IS NOT NULL AND isfinite(average_building_age)) AND (kwh IS NOT NULL AND isfinite(kwh)) AND (therms IS NOT NULL AND isfinite(therms))
+    AND (average_building_age IS NOT NULL AND isfinite(average_building_age)) AND (kwh IS NOT NULL AND NOT isnan(kwh)) AND (therms IS NOT NULL AND NOT isnan(therms))
 )
 SELECT community_area_name, CAST(count(*) AS BIGINT) AS rows, avg(kwh) AS avg_kwh, avg(therms) AS avg_therms,
   CAST(row_number() OVER (ORDER BY avg(kwh) DESC, community_area_name ASC) AS INTEGER) AS position

@@ -5,8 +5,8 @@ reasoned AS (
   SELECT record_id, loaded_at, total_kwh, total_therms,
     CASE WHEN community_area_name IS NULL THEN 'missing_community'
          WHEN building_type IS NULL THEN 'missing_type'
-         WHEN NOT (kwh IS NOT NULL AND isfinite(kwh)) THEN 'bad_kwh'
-         WHEN NOT (therms IS NOT NULL AND isfinite(therms)) THEN 'bad_therms'
+         WHEN NOT (kwh IS NOT NULL AND NOT isnan(kwh)) THEN 'bad_kwh'
+         WHEN NOT (therms IS NOT NULL AND NOT isnan(therms)) THEN 'bad_therms'
          WHEN NOT (average_building_age IS NOT NULL AND isfinite(average_building_age)) THEN 'bad_age' END AS reason
   FROM measured
 )

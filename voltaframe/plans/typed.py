@@ -214,7 +214,7 @@ def long_output(results: DataFrame) -> DataFrame:
 
 def typed_job_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed job over landed records: three results, CSVs, report and previews."""
-    results = typed_results(_clean(spark, data_dir))
+    results = typed_results(_clean(spark, data_dir).filter(ops.finite_measures()))
     publish_typed(spark, results, output_dir or new_run_folder(spark, "typed_job_records"))
     return long_output(results)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltaframe.functions.formatting import format_fixed2
+from voltaframe.storage import write_one_file
 
 
 def fixed_line(key: str, measures: Sequence[str]):
@@ -69,25 +70,11 @@ def write_text_parts(lines: DataFrame, folder: str) -> None:
     lines.orderBy("position").select("line").write.mode("errorifexists").text(folder)
 
 
-def write_lines_file(lines: DataFrame, folder: str, header: str | None = None, mode: str = "overwrite") -> None:
-    """One text file: an optional header line, then the lines in position order."""
+def write_formatted_csv(lines: DataFrame, path: str, header: Sequence[str]) -> None:
+    """A CSV file of unquoted two-decimal lines under a header, replacing an earlier one."""
     body = lines.select(F.lit(1).alias("_part"), F.col("position").cast("long").alias("_pos"), "line")
-    if header is not None:
-        spark = lines.sparkSession
-        head = spark.createDataFrame([(0, 0, header)], "_part int, _pos long, line string")
-        body = head.unionByName(body)
-    (
-        body.repartition(1)
-        .sortWithinPartitions("_part", "_pos")
-        .select("line")
-        .write.mode(mode)
-        .text(folder)
-    )
-
-
-def write_formatted_csv(lines: DataFrame, folder: str, header: Sequence[str]) -> None:
-    """A CSV of unquoted two-decimal lines under a header, replacing an earlier one."""
-    write_lines_file(lines, folder, ",".join(header), mode="overwrite")
+    head = lines.sparkSession.createDataFrame([(0, 0, ",".join(header))], "_part int, _pos long, line string")
+    write_one_file(head.unionByName(body).repartition(1).sortWithinPartitions("_part", "_pos").select("line"), path)
 
 
 def report_lines(spark: SparkSession, sections: Sequence[tuple[str, str, DataFrame]]) -> DataFrame:
@@ -113,20 +100,14 @@ def report_lines(spark: SparkSession, sections: Sequence[tuple[str, str, DataFra
     return out
 
 
-def write_report(spark: SparkSession, sections: Sequence[tuple[str, str, DataFrame]], folder: str) -> None:
-    """One plain-text report file with a titled section per result."""
-    (
-        report_lines(spark, sections)
-        .repartition(1)
-        .sortWithinPartitions("section", "part", "position")
-        .select("line")
-        .write.mode("overwrite")
-        .text(folder)
-    )
+def write_report(spark: SparkSession, sections: Sequence[tuple[str, str, DataFrame]], path: str) -> None:
+    """One plain-text report file with a titled section per result, replacing an earlier one."""
+    lines = report_lines(spark, sections).repartition(1).sortWithinPartitions("section", "part", "position")
+    write_one_file(lines.select("line"), path)
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the part files of a folder, numbered from 1 across parts in name order.
+    """Lines of a text file, or of the part files of a folder, numbered from 1 across parts in name order.
 
     Each part file is read whole and split, so numbering inside a file is exact;
     a part's offset is the line count of the parts before it, a window over one

@@ -28,15 +28,15 @@ from voltaframe.sources.extract_lines import (
     THERMS_FIELD,
 )
 
-# Columns of an extract file.
-EXTRACT_WIDTH = 73
-
 # Fields 0..66 as strings; the parser ignores any further fields.
 FIELDS_SCHEMA = ", ".join(f"f{i} string" for i in range(MIN_FIELDS))
 
 # The first fields of a line that is wider: the parser refuses lines of very many fields.
 FIRST_FIELDS = r'^(?:(?:"[^"]*+"|[^,"]++)*+,){%d}(?:"[^"]*+"|[^,"]++)*+' % (MIN_FIELDS - 1)
 
+# Characters that no line holds, so that a reader returns lines whole.
+NO_SEPARATOR = "\u0001\u0002\u0001"
+
 SCAN_COLUMNS = [
     "source_file",
     "line_no",
@@ -76,7 +76,11 @@ def is_blank(line: str = "line") -> Column:
 
 def extract_csv_scan(lines: DataFrame) -> DataFrame:
     """Typed rows of the seven used columns with file and line of origin."""
-    body = lines.filter((F.col("line_no") > 1) & ~is_blank())
+    return typed_scan(lines.filter((F.col("line_no") > 1) & ~is_blank()))
+
+
+def typed_scan(body: DataFrame) -> DataFrame:
+    """The seven used columns of data lines."""
     parsed = with_computed(body, "r", parse_fields())
     return parsed.select(
         "source_file",
@@ -95,27 +99,15 @@ def read_extract_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Read extract CSV files (a file, folder or glob) with their headers into the
     seven typed columns, the same reading as :func:`extract_csv_scan`.
 
-    Spark's CSV reader takes each file's first line as its header; every field is
-    read as text (no schema inference pass) and numbers go through the number
-    grammar. ``source_file`` is the file's path; ``line_no`` is not known for files
-    split across tasks and is null.
+    Spark's CSV reader takes each file's first line as its header and returns the others
+    whole, so a line of any number of fields is read like those of the line table.
+    ``source_file`` is the file's path; ``line_no`` is not known for files split across
+    tasks and is null.
     """
-    schema = ", ".join(f"f{i} string" for i in range(EXTRACT_WIDTH))
-    raw = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
+    lines = (
+        spark.read.schema("line string")
+        .options(header=True, sep=NO_SEPARATOR, quote="", maxCharsPerColumn=-1)
         .csv(path)
-        .select("*", F.col("_metadata.file_path").alias("source_file"))
-    )
-    return raw.select(
-        "source_file",
-        F.lit(None).cast("int").alias("line_no"),
-        F.col(f"f{COMMUNITY_FIELD}").alias("community_area_name"),
-        parse_integer(F.col(f"f{CENSUS_BLOCK_FIELD}")).alias("census_block"),
-        F.col(f"f{BUILDING_TYPE_FIELD}").alias("building_type"),
-        parse_number(F.col(f"f{KWH_FIELD}"), allow_nan=False).alias("total_kwh"),
-        parse_number(F.col(f"f{THERMS_FIELD}"), allow_nan=False).alias("total_therms"),
-        parse_number(F.col(f"f{POPULATION_FIELD}"), allow_nan=False).alias("total_population"),
-        parse_number(F.col(f"f{BUILDING_AGE_FIELD}"), allow_nan=False).alias("average_building_age"),
+        .select("line", F.col("_metadata.file_path").alias("source_file"), F.lit(None).cast("int").alias("line_no"))
     )
+    return typed_scan(lines.filter(~is_blank()))

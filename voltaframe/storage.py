@@ -46,8 +46,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete_output(spark: SparkSession, folder: str) -> bool:
-    """True when a Spark write to the folder finished (it holds the _SUCCESS marker)."""
-    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+    """True when a Spark write to the folder finished (it holds the _SUCCESS marker), and
+    for a plain file, which appears under its name when it is whole."""
+    fs, path = _fs_path(spark, folder)
+    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS") or (fs.exists(path) and fs.getFileStatus(path).isFile())
 
 
 def list_children(spark: SparkSession, folder: str) -> list[str]:
@@ -73,6 +75,26 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def write_one_file(lines: DataFrame, path: str) -> None:
+    """Write the one partition of ``lines`` as a plain text file, replacing an earlier one.
+
+    The text is written to a new folder beside the target and renamed, so readers see
+    the earlier file or the new one, never a part of it.
+    """
+    spark = lines.sparkSession
+    folder = f"{path}.{uuid.uuid4().hex[:12]}"
+    lines.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(folder)
+    (part,) = (name for name in list_children(spark, folder) if name.startswith("part-"))
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    replace = spark.sparkContext._gateway.new_array(rename, 1)
+    replace[0] = rename.OVERWRITE
+    target = hadoop.Path(path)
+    files = hadoop.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(hadoop.Path(f"{folder}/{part}"), target, replace)
+    remove_own_empty_folder(spark, folder)
+
+
 def input_state(spark: SparkSession, path: str) -> DataFrame:
     """One row that changes when any file under the path does; no file content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
