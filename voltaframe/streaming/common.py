@@ -1,8 +1,9 @@
 """Running a streaming aggregate to completion and publishing its state.
 
-Each micro-batch writes the whole current result (complete output mode) into
-a new folder named by its batch id and marks it finished; readers take the
-newest finished batch. A batch replayed after a restart is skipped when a
+Each micro-batch writes its result into a new folder named by its batch id and marks it
+finished. In complete output mode that is the whole current result, and readers take the
+newest finished batch; in update mode it is what the batch changed, and readers take all
+of them. A batch replayed after a restart is skipped when a
 finished folder for it exists, and otherwise written to a fresh folder beside
 any unfinished one, so nothing is overwritten or deleted and the output is
 exactly-once. Progress and aggregation state live in the query's checkpoint
@@ -20,7 +21,7 @@ from voltaframe.storage import is_complete_output, list_children
 BATCH_PREFIX = "batch="
 
 
-def publish_batches(result: DataFrame, output_dir: str, checkpoint_dir: str, name: str):
+def publish_batches(result: DataFrame, output_dir: str, checkpoint_dir: str, name: str, mode: str = "complete"):
     """Start the streaming query; each batch writes its result to a new folder."""
     spark = result.sparkSession
 
@@ -31,7 +32,7 @@ def publish_batches(result: DataFrame, output_dir: str, checkpoint_dir: str, nam
         batch.write.mode("errorifexists").parquet(f"{output_dir}/{folder}-{uuid.uuid4().hex[:8]}")
 
     return (
-        result.writeStream.outputMode("complete")
+        result.writeStream.outputMode(mode)
         .queryName(name)
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write_batch)
@@ -40,9 +41,9 @@ def publish_batches(result: DataFrame, output_dir: str, checkpoint_dir: str, nam
     )
 
 
-def run_to_end(result: DataFrame, output_dir: str, checkpoint_dir: str, name: str) -> None:
+def run_to_end(result: DataFrame, output_dir: str, checkpoint_dir: str, name: str, mode: str = "complete") -> None:
     """Consume everything available now, then stop (resumes from the checkpoint)."""
-    query = publish_batches(result, output_dir, checkpoint_dir, name)
+    query = publish_batches(result, output_dir, checkpoint_dir, name, mode)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
