@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltaframe.llm.counted_join import join_counted
+
 
 def connected(links: DataFrame) -> DataFrame:
     """(``id``, ``root``) for every end of a link ``a``-``b``; the root is the smallest id.
@@ -12,21 +14,24 @@ def connected(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its larger
     neighbours, then its smaller ones, the smallest id it knows. Components shrink to
     stars in a number of steps that grows with the logarithm of their size. Each step
-    is cut off by a checkpoint, so lost executors cost one step at most.
+    is cut off by a checkpoint, so lost executors cost one step at most. Nodes with very
+    many links are few; what they know is broadcast, so their links stay spread.
     """
     edges = _directed(links.select("a", "b")).checkpoint()
-    before = None
+    before, total = None, edges.count()
     while True:
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"))
-        large = _directed(both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")))
-        least = large.groupBy("a").agg(F.min("b").alias("root"))
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        n = F.count(F.lit(1)).alias("n")
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"), n)
+        told = join_counted(both, least, "a", "n", 2 * total)
+        large = _directed(told.filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")))
+        least = large.groupBy("a").agg(F.min("b").alias("root"), n)
+        small = join_counted(large, least, "a", "n", total).select(F.col("b").alias("a"), F.col("root").alias("b"))
         edges = _directed(small.union(least.select("a", "root"))).checkpoint()
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
-        before = state
+        before, total = state, state[0]
     return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
 
 

@@ -16,7 +16,8 @@ are the connected groups of near copies, named by their smallest document id.
 4. The texts of each coarse group are compared exactly, all with all, through postings
    of their shingles, and again only links that join groups are kept.
 
-Bands and coarse groups of more than ``LARGEST`` texts are compared in blocks. First every
+Bands and coarse groups of more than ``LARGEST`` texts are compared in blocks; where
+texts are compared exactly, one with more than ``USUAL_WORDS`` words counts as several. First every
 text meets those of its own block and a few that all blocks share, which joins nearly all
 of a large group; then every text outside the largest group found meets all others, block
 by block. So each pair is compared or known to be connected, whatever the size of its
@@ -46,6 +47,7 @@ SIMILARITY = 0.8
 SAMPLES = 64
 BAND = 4
 LARGEST = 6_000
+USUAL_WORDS = 600
 COMMON_SHARE = 0.01
 SHARE_ERROR = 0.001
 COMMON_WEIGHT = 0.8
@@ -134,16 +136,18 @@ class WeightedSampler:
 
 
 def _signatures(docs: DataFrame, text: str, weights: Weights) -> DataFrame:
-    """Add a hash of all words, a byte of each sample, and the keys of the bands."""
+    """Add a hash of all words, how many texts of usual length it counts as, a byte of each
+    sample, and the keys of the bands."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def start() -> Compute:
         sampler, weights = WeightedSampler(), shared.value
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-            prints, marks, bands = [], [], []
+            prints, sizes, marks, bands = [], [], [], []
             for data in text_arrays(batch.column(batch.schema.get_field_index(text))):
                 words = LETTERS_AND_DIGITS.words(data)
+                sizes.append(1 + len(words) // USUAL_WORDS)
                 if not len(words):
                     prints.append(None), marks.append(None), bands.append(None)
                     continue
@@ -152,48 +156,49 @@ def _signatures(docs: DataFrame, text: str, weights: Weights) -> DataFrame:
                 prints.append(int(window_hashes(words, len(words)).view(np.int64)[0]))
                 marks.append((samples & np.uint64(255)).astype(np.uint8).tobytes())
                 bands.append(np.array([window_hashes(b, BAND)[0] for b in samples.reshape(-1, BAND)]).view(np.int64))
-            return [pa.array(prints, pa.int64()), pa.array(marks, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+            return [pa.array(prints, pa.int64()), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
 
         return compute
 
-    fields = [StructField("print", LongType()), StructField("marks", BinaryType()), StructField("bands", ArrayType(LongType()))]
+    fields = [StructField("print", LongType()), StructField("size", LongType()), StructField("marks", BinaryType()), StructField("bands", ArrayType(LongType()))]
     return add_columns(docs, StructType(fields), start).drop(text)
 
 
 def _connected_units(rows: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Connected groups (``id``, ``root``) of texts that are compared within their ``unit``.
 
-    ``compare`` gets units of about ``LARGEST`` texts at most and returns their links.
+    ``compare`` gets units whose ``size`` adds up to about ``LARGEST`` at most, and returns
+    their links.
     """
     block = LARGEST // 2
     # At most one row for every LARGEST rows, so it can be broadcast.
-    large = rows.groupBy("unit").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > LARGEST).checkpoint()
-    size = F.coalesce("size", F.lit(1))
+    large = rows.groupBy("unit").agg(F.sum("size").alias("total")).filter(F.col("total") > LARGEST).checkpoint()
+    size = F.coalesce("total", F.lit(1))
     blocks = F.ceil(size / block)
     in_all = F.pmod(F.xxhash64("id", F.lit("shared")), size) < LARGEST // 20
     own = F.array(_part("id", blocks))
     parts = F.when(in_all, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(own)
     dealt = rows.join(F.broadcast(large), "unit", "left").withColumn("part", F.explode(parts))
-    groups = connected(compare(dealt.withColumn("unit", F.xxhash64("unit", "part")).drop("part", "size")))
+    groups = connected(compare(dealt.withColumn("unit", F.xxhash64("unit", "part")).drop("part", "total", "size")))
     if large.isEmpty():
         return groups
 
     members = rows.join(F.broadcast(large.select("unit")), "unit").join(groups, "id", "left")
     members = members.withColumn("root", F.coalesce("root", "id")).checkpoint()
-    sizes = members.groupBy("unit", "root").agg(F.count(F.lit(1)).alias("n"))
+    sizes = members.groupBy("unit", "root").agg(F.sum("size").alias("n"))
     apart = sizes.groupBy("unit").agg(
-        F.max_by("root", "n").alias("main"), F.sum("n").alias("size"), (F.sum("n") - F.max("n")).alias("outside")
+        F.max_by("root", "n").alias("main"), F.sum("n").alias("total"), (F.sum("n") - F.max("n")).alias("outside")
     )
     apart = apart.filter("outside > 0").checkpoint()
     if apart.isEmpty():
         return groups
     # A grid of blocks: those outside the main group by row, all texts by column.
-    height, width = F.ceil(F.col("outside") / block), F.ceil(F.col("size") / block)
+    height, width = F.ceil(F.col("outside") / block), F.ceil(F.col("total") / block)
     column = F.transform(F.sequence(F.lit(0).cast("long"), height - 1), lambda y: y * width + _part("id", width))
     row = F.transform(F.sequence(F.lit(0).cast("long"), width - 1), lambda x: _part("id", height) * width + x)
     cells = F.when(F.col("root") == F.col("main"), column).otherwise(F.array_union(column, row))
     grid = members.join(F.broadcast(apart), "unit").withColumn("cell", F.explode(cells))
-    grid = grid.withColumn("unit", F.xxhash64("unit", "cell")).drop("cell", "root", "main", "size", "outside")
+    grid = grid.withColumn("unit", F.xxhash64("unit", "cell")).drop("cell", "root", "main", "total", "size", "outside")
     return connected(groups.toDF("a", "b").union(compare(grid)))
 
 
@@ -279,7 +284,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
     kept = signed.join(copies, "print").filter("id = first").select("id", "marks", "bands").dropDuplicates(["id"])
 
     banded = kept.select("id", "marks", F.posexplode("bands").alias("table", "key"))
-    banded = banded.select(F.xxhash64("table", "key").alias("unit"), "id", "marks")
+    banded = banded.select(F.xxhash64("table", "key").alias("unit"), "id", F.lit(1).cast("long").alias("size"), "marks")
     shared = banded.groupBy("unit").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("unit")
     units = banded.join(shared, "unit").checkpoint()
     coarse = _connected_units(units, lambda u: u.groupBy("unit").applyInArrow(_alike, "a long, b long"))
@@ -290,7 +295,8 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
         held = texts.join(units, "id")
         return held.groupBy("unit").applyInArrow(lambda unit: _similar(unit, sent.value), "a long, b long")
 
-    classes = _connected_units(coarse.select(F.col("root").alias("unit"), "id").checkpoint(), compare)
+    sized = signed.select("id", "size").dropDuplicates(["id"])
+    classes = _connected_units(coarse.join(sized, "id").select(F.col("root").alias("unit"), "id", "size").checkpoint(), compare)
 
     firsts = copies.join(classes, copies["first"] == classes["id"], "left").select("print", F.coalesce("root", "first").alias("class_id"))
     return signed.select("id", "print").join(firsts, "print", "left").select(
