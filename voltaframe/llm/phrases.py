@@ -42,8 +42,8 @@ LEAST = 10
 CONTAINED = 50
 TOP = 2_000
 UNKNOWN = "und"
-BLOCK_BYTES = 4 << 20
-BUCKET_ENTRIES = 2 << 20
+BLOCK_BYTES = 2 << 20
+BUCKET_ENTRIES = 1 << 20
 # The filter is a table of 2**20 words of 64 bits.
 FILTER_BITS = 20
 RANKED_APART = 256
