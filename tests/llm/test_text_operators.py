@@ -154,7 +154,8 @@ def test_near_copies_are_found_in_groups_of_any_size(spark, monkeypatch):
     assert got == {i: 0 if i < 1000 else i for i, _ in rows}
 
 
-def test_texts_with_equal_samples_are_compared_in_bounded_units(spark, monkeypatch):
+@pytest.mark.parametrize("size", [1, 5])
+def test_texts_with_equal_samples_are_compared_in_bounded_units(spark, monkeypatch, size):
     monkeypatch.setattr(near_duplicates, "LARGEST", 100)
     sizes = []
 
@@ -162,10 +163,10 @@ def test_texts_with_equal_samples_are_compared_in_bounded_units(spark, monkeypat
         sizes.append(units.groupBy("unit").count().agg({"count": "max"}).first()[0])
         return units.groupBy("unit").applyInArrow(near_duplicates._alike, "a long, b long")
 
-    rows = spark.range(2000).selectExpr("1L as unit", "id", f"cast(repeat('x', {near_duplicates.SAMPLES}) as binary) as marks")
+    rows = spark.range(2000).selectExpr("1L as unit", "id", f"{size}L as size", f"cast(repeat('x', {near_duplicates.SAMPLES}) as binary) as marks")
     groups = near_duplicates._connected_units(rows, compare).collect()
     assert sorted(tuple(r) for r in groups) == [(i, 0) for i in range(2000)]
-    assert max(sizes) <= 100
+    assert size * max(sizes) <= 100
 
 
 def test_url_rules_and_parts(spark):

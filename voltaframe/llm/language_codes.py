@@ -46,18 +46,18 @@ _LETTERS[128:] = np.arange(128, 256)
 def gram_counts(data: np.ndarray) -> np.ndarray:
     """Counts of the hashed n-grams of a text; runs of separators hold no n-gram."""
     total = np.zeros(1 << GRAM_BITS, np.int64)
-    for low in range(0, len(data), BLOCK_BYTES):
-        letters = _LETTERS[data[low : low + BLOCK_BYTES]]
-        # Two-byte Latin capitals (from U+00C0 to U+00DE) become small letters.
-        capital = (letters[:-1] == 0xC3) & (letters[1:] < 0x9F) & (letters[1:] >= 0x80)
-        letters[1:][capital] += 32
-        letters = np.concatenate([[32], letters, [32]]).astype(np.uint32)
-        letters = letters[np.flatnonzero((letters[1:] != 32) | (letters[:-1] != 32))]
-        codes = letters
+    letters = np.pad(_LETTERS[data], 1, constant_values=32)
+    # Two-byte Latin capitals (from U+00C0 to U+00DE) become small letters.
+    capital = (letters[:-1] == 0xC3) & (letters[1:] < 0x9F) & (letters[1:] >= 0x80)
+    letters[1:][capital] += 32
+    letters = letters[np.flatnonzero((letters[1:] != 32) | (letters[:-1] != 32))]
+    # A block goes on as far as the n-grams that begin in it.
+    for low in range(0, len(letters), BLOCK_BYTES):
+        codes = part = letters[low : low + BLOCK_BYTES + max(GRAM_LENGTHS) - 1].astype(np.uint32)
         for n in range(2, max(GRAM_LENGTHS) + 1):
-            codes = codes[:-1] * np.uint32(257) + letters[n - 1 :]
+            codes = codes[:-1] * np.uint32(257) + part[n - 1 :]
             if n in GRAM_LENGTHS:
-                slots = (codes * np.uint32(0x9E3779B1)) >> np.uint32(32 - GRAM_BITS)
+                slots = (codes[:BLOCK_BYTES] * np.uint32(0x9E3779B1)) >> np.uint32(32 - GRAM_BITS)
                 total += np.bincount(slots, minlength=len(total))
     return total
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from math import e, log
 
 import pyarrow as pa
@@ -31,8 +32,8 @@ from voltaframe.llm.arrow_columns import Compute, add_columns
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL,
 )
@@ -99,6 +100,8 @@ class Page:
         # (element, text) in page order; a text of None ends a block.
         self.pieces: list[tuple[int, str | None]] = []
         self._open = [0]
+        # How many elements of a tag are open, and the place of the open paragraph.
+        self._counts, self._paragraph = Counter(["html"]), 0
         # Open links and articles, now and (after the kind of mark) where each marked element began.
         self._links = self._articles = 0
         self._marked: dict[int, tuple[int, int, int]] = {}
@@ -115,15 +118,16 @@ class Page:
 
     def _close(self, place: int) -> None:
         for node in reversed(self._open[place:]):
+            self._counts[self.tags[node]] -= 1
             if node in self._marked:
                 _, self._links, self._articles = self._marked[node]
         del self._open[place:]
 
     def _start(self, tag: str) -> None:
-        tags = [self.tags[n] for n in self._open[-12:]]
-        if tag not in INLINE and "p" in tags:
-            self._close(len(self._open) - len(tags) + tags.index("p"))
-        elif tags[-1] == "head" and tag not in VOID:
+        # A paragraph ends before any block, so one is open at most.
+        if tag not in INLINE and self._counts["p"]:
+            self._close(self._paragraph)
+        elif self.tags[self._open[-1]] == "head" and tag not in VOID:
             self._close(len(self._open) - 1)
         while tag in ENDED_BY_ANY:
             # Inline elements without an end tag end with the block around them.
@@ -136,6 +140,8 @@ class Page:
         self.own.append(0)
         self.own_linked.append(0)
         if tag not in VOID:
+            self._paragraph = len(self._open) if tag == "p" else self._paragraph
+            self._counts[tag] += 1
             self._open.append(len(self.tags) - 1)
 
     def _read(self, content: str) -> None:
@@ -165,7 +171,7 @@ class Page:
             elif closing:
                 self._links -= tag == "a" and self._links > 0
                 self._articles -= tag in ARTICLE and self._articles > 0
-                for place in range(len(self._open) - 1, 0, -1):
+                for place in range(len(self._open) - 1, 0, -1) if self._counts[tag] else ():
                     if self.tags[self._open[place]] == tag:
                         self._close(place)
                         break

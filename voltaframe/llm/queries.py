@@ -137,15 +137,19 @@ URL_RULES = [
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 ]
-# Hosts with one of these words are the blocked examples the URL model learns from.
+# Without labelled URLs, hosts with one of these words are the blocked examples to learn from.
 UNWANTED_HOST_WORDS = ["ads", "adult", "bets", "casino", "pills", "spam"]
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Host, path and verdict of each page's URL, by rule or else by the learned model."""
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Host, path and verdict of each page's URL, by rule or else by the learned model.
+
+    ``labelled`` has a ``url`` and whether it is ``blocked``.
+    """
     pages = load_table(spark, data_dir, "pages").select("page_id", "url")
-    unwanted = F.col("host").rlike(rf"\b({'|'.join(UNWANTED_HOST_WORDS)})\b")
-    labelled = url_filter.with_parts(pages).select("url", unwanted.alias("blocked"))
+    if labelled is None:
+        unwanted = F.col("host").rlike(rf"\b({'|'.join(UNWANTED_HOST_WORDS)})\b")
+        labelled = url_filter.with_parts(pages).select("url", unwanted.alias("blocked"))
     return url_filter.judge_urls(pages, labelled, URL_RULES).drop("url")
 
 
