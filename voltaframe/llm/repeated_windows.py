@@ -25,7 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from voltaframe.llm.word_hashes import SPACE_SEPARATED, covered, text_arrays, window_hashes, without_words
+from voltaframe.llm.word_hashes import (
+    SPACE_SEPARATED,
+    bucket_slices,
+    covered,
+    pack,
+    text_arrays,
+    unpack,
+    window_hashes,
+    without_words,
+)
 
 WINDOW = 13
 # Text bytes whose windows one unit or one bucket holds in memory at a time.
@@ -34,20 +43,6 @@ BUCKET_BYTES = 8 << 20
 NO_ID = np.iinfo(np.int64).max
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """64-bit numbers by byte position, so that the many equal high bytes compress."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
-
-
-def _edges(buckets: int) -> np.ndarray:
-    """The smallest hash of each bucket but the first."""
-    return np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
-
-
 class _Unit:
     """The distinct windows of a unit, with the smallest document id of each."""
 
@@ -65,11 +60,6 @@ class _Unit:
         )
         self.smallest = self.owners[first]
 
-    def slices(self, edges: np.ndarray) -> list[tuple[int, int, int]]:
-        """(bucket, start, end) of the non-empty ranges of the distinct windows."""
-        cuts = [0, *np.searchsorted(self.distinct, edges).tolist(), len(self.distinct)]
-        return [(b, x, y) for b, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x]
-
 
 def remove_repeated_windows(
     docs: DataFrame, id_column: str = "doc_id", text: str = "text", window: int = WINDOW
@@ -77,25 +67,27 @@ def remove_repeated_windows(
     """The documents with repeated passages cut from the text, plus ``n_words`` (before)
     and ``n_removed``. Kept words keep their order and separators."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    units, edges = 1 + total // UNIT_BYTES, _edges(1 + total // BUCKET_BYTES)
+    units, buckets = 1 + total // UNIT_BYTES, 1 + total // BUCKET_BYTES
     added = ("n_words", "n_removed")
     columns = [c for c in docs.columns if c.lower() not in added]
-    rows = docs.select(*columns, F.pmod(F.xxhash64(id_column), F.lit(units)).alias("__unit"))
+    # Rows without an id are dealt by their text.
+    unit = F.pmod(F.xxhash64(id_column, F.when(F.col(id_column).isNull(), F.col(text))), F.lit(units))
+    rows = docs.select(*columns, unit.alias("__unit"))
 
     def entries(docs: pa.Table) -> pa.Table:
         unit, out = _Unit(docs, id_column, text, window), []
         number = docs["__unit"][0].as_py()
-        for bucket, x, y in unit.slices(edges):
+        for bucket, x, y in bucket_slices(unit.distinct, buckets):
             steps = np.diff(unit.distinct[x:y], prepend=np.uint64(0))
-            out.append((number, bucket, _pack(steps), _pack(unit.smallest[x:y])))
+            out.append((number, bucket, pack(steps), pack(unit.smallest[x:y])))
         names = ["__unit", "bucket", "hashes", "ids"]
         kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
         return pa.table([pa.array([r[i] for r in out], kinds[i]) for i in range(4)], names)
 
     def answers(bucket: pa.Table) -> pa.Table:
-        steps = [_unpack(x.as_py(), np.uint64) for x in bucket["hashes"]]
+        steps = [unpack(x.as_py(), np.uint64) for x in bucket["hashes"]]
         hashes = np.concatenate([np.cumsum(x) for x in steps])
-        ids = np.concatenate([_unpack(x.as_py(), np.int64) for x in bucket["ids"]])
+        ids = np.concatenate([unpack(x.as_py(), np.int64) for x in bucket["ids"]])
         order = np.argsort(hashes)
         ordered = hashes[order]
         starts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]) != 0)
@@ -115,7 +107,7 @@ def remove_repeated_windows(
         unit = _Unit(docs, id_column, text, window)
         marks = dict(zip(bits["bucket"].to_pylist(), bits["bits"].to_pylist()))
         elsewhere = np.zeros(len(unit.distinct), bool)
-        for bucket, x, y in unit.slices(edges):
+        for bucket, x, y in bucket_slices(unit.distinct, buckets):
             elsewhere[x:y] = np.unpackbits(np.frombuffer(marks[bucket], np.uint8), count=y - x)
         repeated = elsewhere[unit.inverse] | (unit.owners > unit.smallest[unit.inverse])
         texts, n_words, n_removed, at = [], [], [], 0
