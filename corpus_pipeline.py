@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, data_dir)``, works on everything the stage before it
 kept and returns the columns of ``documents``; the last one returns tokens. ``run``
 writes every stage as Parquet under the session's shared checkpoint folder and reads
-it back, so a failure costs at most the stage it happens in.
+it back, so a lost executor or a stopped driver costs at most the stage it happens in.
 
 Rows with null or empty texts are rejected by the quality model or pass through
 unchanged; extra columns are dropped.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from voltaframe.llm import bpe, contamination, near_duplicates, quality_ranking, repeated_windows
 from voltaframe.llm.queries import tokenizer_file
 from voltaframe.sources.tables import load_table
-from voltaframe.storage import new_run_folder
+from voltaframe.storage import is_complete_output, list_children, new_run_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -80,10 +80,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
-    docs, folder = load_table(spark, data_dir, "documents"), new_run_folder(spark, "corpus")
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a data folder.
+
+    Given the ``folder`` of a stopped run over the same tables, its finished stages are
+    read and the others follow. What an unfinished stage left there is not used.
+    """
+    docs, folder = load_table(spark, data_dir, "documents"), folder or new_run_folder(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        tries = [f"{folder}/{c}" for c in list_children(spark, folder) if c.startswith(f"{name}-")]
+        output = next((path for path in tries if is_complete_output(spark, path)), None)
+        if output is None:
+            output = f"{folder}/{name}-{len(tries)}"
+            stage(spark, docs, data_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs
