@@ -14,7 +14,7 @@ from voltaframe.operators import areas, loading, months
 from voltaframe.operators.as_of import last_before
 from voltaframe.operators.dependencies import column_dependencies
 from voltaframe.operators.resampling import mean_intervals
-from voltaframe.streaming.corrections import run_corrections
+from voltaframe.streaming.corrections import corrections, run_corrections
 
 
 def moment(minutes: int) -> dt.datetime:
@@ -146,6 +146,14 @@ def test_column_sets_that_determine_others(spark):
     assert column_dependencies(frame.limit(0), names).collect() == []
 
 
+def test_corrections_take_no_python_call_per_record(spark, capsys):
+    rows = [(r, moment(m), str(m), "1", "C") for r in range(50) for m in (3, 1, 1)]
+    log = corrections(spark.createDataFrame(rows, "record_id long, loaded_at timestamp, total_kwh string, total_therms string, community_area_name string"))
+    log.explain()
+    assert "Pandas" not in capsys.readouterr().out
+    assert {(r.record_id, r.kwh_change) for r in log.collect()} == {(r, 2.0) for r in range(50)}
+
+
 def test_corrections_in_any_order_of_arrival(spark, workdir):
     # (record, minute, kWh); the second file brings a version from before and one from between.
     files = [[(1, 5, "10"), (1, 5, "10"), (1, 9, "NaN"), (2, 1, "1")], [(1, 7, "13"), (1, 2, None), (2, 1, "1"), (2, 3, "1e1")]]

@@ -1,19 +1,14 @@
 """A log of corrected records, kept while usage records arrive in any order.
 
-The state of a record is the list of its versions, in order. A version that arrives late
-changes two lines of the log: its own, and that of the version after it, whose previous
-version it now is. Such a line is written again, and the last writing counts.
+The state of a record is the set of its versions. A version that arrives late changes two
+lines of the log: its own, and that of the version after it, whose previous version it now
+is. The lines of a record are written again whenever it arrives, and the last writing counts.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from voltaframe.functions.numbers import parse_number
 from voltaframe.sources.tables import table_path
@@ -21,39 +16,22 @@ from voltaframe.storage import new_run_folder
 from voltaframe.streaming.common import finished_batches, run_to_end, stream_table
 
 VALUES = ["community_area_name", "total_kwh", "total_therms"]
-# Measures stay text in the state, which tells a missing one from 'NaN'.
-STATE = "times array<bigint>, " + ", ".join(f"{v} array<string>" for v in VALUES)
-LINES = "record_id bigint, at bigint, previous_at bigint, " + ", ".join(f"{p}{v} string" for p in ("", "previous_") for v in VALUES)
 LOG = "record_id bigint, loaded_at timestamp, previous_loaded_at timestamp, community_area_name string, kwh_change double, therms_change double"
 
 
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    times, *values = (list(x) for x in state.get) if state.exists else ([], [], [], [])
-    new = set()
-    for batch in batches:
-        for at, *row in batch[["at", *VALUES]].itertuples(index=False):
-            place = bisect_left(times, at)
-            if place == len(times) or times[place] != at:
-                times.insert(place, int(at))
-                for column, value in zip(values, row):
-                    column.insert(place, value)
-                new.add(at)
-    state.update((times, *values))
-    changed = [i for i in range(1, len(times)) if times[i] in new or times[i - 1] in new]
-    rows = [(key[0], times[i], times[i - 1], *(c[i] for c in values), *(c[i - 1] for c in values)) for i in changed]
-    yield pd.DataFrame(rows, columns=[c.split()[0] for c in LINES.split(", ")])
-
-
 def corrections(records: DataFrame) -> DataFrame:
-    """Log lines that the arriving records add or change."""
-    rows = records.select("record_id", F.unix_micros("loaded_at").alias("at"), *VALUES)
-    lines = rows.groupBy("record_id").applyInPandasWithState(_update, LINES, STATE, "update", GroupStateTimeout.NoTimeout)
-    change = lambda c: parse_number(c) - parse_number(f"previous_{c}")
-    return lines.select(
+    """Log lines of the records that arrive, one per version except the earliest."""
+    # Measures stay text in the state, which tells a missing one from 'NaN'.
+    version = F.struct("loaded_at", *VALUES)
+    held = records.groupBy("record_id").agg(F.sort_array(F.collect_set(version)).alias("versions")).filter(F.size("versions") > 1)
+    pair = lambda i: F.struct(F.get("versions", i).alias("this"), F.get("versions", i - 1).alias("previous"))
+    lines = held.select("record_id", F.inline(F.transform(F.sequence(F.lit(1), F.size("versions") - 1), pair)))
+    change = lambda c: parse_number(F.col(f"this.{c}")) - parse_number(F.col(f"previous.{c}"))
+    return lines.filter("this.loaded_at > previous.loaded_at").select(
         "record_id",
-        F.timestamp_micros("at").alias("loaded_at"),
-        F.timestamp_micros("previous_at").alias("previous_loaded_at"),
-        "community_area_name",
+        "this.loaded_at",
+        F.col("previous.loaded_at").alias("previous_loaded_at"),
+        "this.community_area_name",
         change("total_kwh").alias("kwh_change"),
         change("total_therms").alias("therms_change"),
     )
