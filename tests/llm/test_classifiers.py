@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
 import pytest
 
 from voltaframe.llm import language_codes, quality_ranking, queries
@@ -14,6 +17,17 @@ def test_quality_scores_on_held_out_documents(spark, data_root):
     assert sum(r.predicted == r.quality for r in rows) >= 0.95 * len(rows)
 
 
+def test_fit_holds_few_pairs_at_once():
+    rng = np.random.default_rng(8)
+    x = rng.random((20_000, 67))
+    tracemalloc.start()
+    model = quality_ranking.fit_preferences(x, x[:, 0] > 0.5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
+    assert ((model.scores(x) >= quality_ranking.CUT_SCORE) == (x[:, 0] > 0.5)).mean() > 0.95
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")

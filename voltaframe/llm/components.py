@@ -19,21 +19,22 @@ def connected(links: DataFrame) -> DataFrame:
     stars in a number of steps that grows with the logarithm of their size. Each step
     is cut off by a checkpoint, so lost executors cost one step at most. Nodes with very
     many links are few; what they know is broadcast, so their links stay spread. A step
-    over few links runs in few tasks, however many partitions a shuffle has.
+    over few links runs in few tasks, however many partitions a shuffle has; if one task
+    is enough, it joins them without a shuffle or a broadcast.
     """
     edges = _directed(links.select("a", "b")).checkpoint()
     before, total = None, edges.count()
     while True:
         tasks = 1 + total // LINKS_A_TASK
         edges = edges.coalesce(tasks)
-        both = edges.union(edges.select("b", "a"))
+        both = edges.union(edges.select("b", "a")).coalesce(tasks)
         n = F.count(F.lit(1)).alias("n")
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"), n)
-        told = join_counted(both, least, "a", "n", 2 * total)
+        told = _join(both, least, 2 * total, tasks)
         told = told.filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
         large = _directed(told.coalesce(tasks)).coalesce(tasks)
         least = large.groupBy("a").agg(F.min("b").alias("root"), n)
-        small = join_counted(large, least, "a", "n", total).select(F.col("b").alias("a"), F.col("root").alias("b"))
+        small = _join(large, least, total, tasks).select(F.col("b").alias("a"), F.col("root").alias("b"))
         edges = _directed(small.union(least.select("a", "root")).coalesce(tasks)).coalesce(tasks).checkpoint()
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
@@ -43,6 +44,12 @@ def connected(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).union(roots)
 
 
+def _join(rows: DataFrame, least: DataFrame, total: int, tasks: int) -> DataFrame:
+    if tasks > 1:
+        return join_counted(rows, least, "a", "n", total)
+    return rows.join(least.drop("n").hint("merge"), "a")
+
+
 def _directed(links: DataFrame) -> DataFrame:
     """Distinct links from the larger to the smaller id, without loops."""
     return links.toDF("a", "b").filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

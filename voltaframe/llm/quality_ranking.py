@@ -28,6 +28,8 @@ from voltaframe.llm.word_hashes import SPACE_SEPARATED, text_arrays, window_hash
 
 MAX_LABELLED = 20_000
 PAIRS = 200_000
+# Pairs whose features are in memory at once.
+COMPARED_TOGETHER = 10_000
 CUT_SCORE = 0.3
 RIDGE = 1e-3
 
@@ -98,12 +100,16 @@ def fit_preferences(x: np.ndarray, good: np.ndarray, seed: int = 7) -> QualityMo
     rng = np.random.default_rng(seed)
     centre, spread = x.mean(0), x.std(0) + 1e-6
     n = min(PAIRS, 50 * max(len(better), len(worse)))
-    pairs = (better[rng.integers(len(better), size=n)] - worse[rng.integers(len(worse), size=n)]) / spread
+    first, second = rng.integers(len(better), size=n), rng.integers(len(worse), size=n)
     w = np.zeros(x.shape[1])
     for _ in range(25):
-        p = 1 / (1 + np.exp(np.clip(pairs @ w, -30, 30)))
-        gradient = pairs.T @ p / n - RIDGE * w
-        curvature = (pairs * (p * (1 - p))[:, None]).T @ pairs / n + RIDGE * np.eye(len(w))
+        gradient, curvature = -RIDGE * w, RIDGE * np.eye(len(w))
+        for low in range(0, n, COMPARED_TOGETHER):
+            block = slice(low, low + COMPARED_TOGETHER)
+            pairs = (better[first[block]] - worse[second[block]]) / spread
+            p = 1 / (1 + np.exp(np.clip(pairs @ w, -30, 30)))
+            gradient += pairs.T @ p / n
+            curvature += (pairs * (p * (1 - p))[:, None]).T @ pairs / n
         step = np.linalg.solve(curvature, gradient)
         w += step
         if np.abs(step).max() < 1e-6:
