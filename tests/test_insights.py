@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from voltaframe.operators import areas, loading, months
+from voltaframe.operators import areas, dependencies, loading, months
 from voltaframe.operators.as_of import last_before
 from voltaframe.operators.dependencies import column_dependencies
 from voltaframe.operators.resampling import mean_intervals
@@ -146,6 +146,20 @@ def test_column_sets_that_determine_others(spark):
     assert column_dependencies(frame.limit(0), names).collect() == []
 
 
+def test_column_sets_that_earlier_counts_decide_are_not_counted(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [(i // 2, i // 2 % 40, rng.choice([None, 1, 2]), rng.randint(0, 5), 1 if i % 3 else i) for i in range(600)]
+    frame, names = spark.createDataFrame(rows, "a int, b int, c int, d int, e int"), list("abcde")
+    expected = set(dependencies.column_dependencies(frame, names).collect())
+    assert ("a", "b") in {(r.determinant, r.dependent) for r in expected}
+    tried, count = [], dependencies._count
+    monkeypatch.setattr(dependencies, "_count", lambda coded, rules, *rest: tried.extend(rules) or count(coded, rules, *rest))
+    # Some values now fill more than a part, others share one.
+    monkeypatch.setattr(dependencies, "ROWS_A_PART", 30)
+    assert set(dependencies.column_dependencies(frame, names).collect()) == expected
+    assert len(tried) == len(set(tried)) < 40
+
+
 def test_corrections_take_no_python_call_per_record(spark, capsys):
     rows = [(r, moment(m), str(m), "1", "C") for r in range(50) for m in (3, 1, 1)]
     log = corrections(spark.createDataFrame(rows, "record_id long, loaded_at timestamp, total_kwh string, total_therms string, community_area_name string"))
